@@ -21,7 +21,10 @@ TERM_PATTERN = "[\\p{L}\\p{Nd}]+"
 # separators other than U+00A0, U+2007 and U+202F).
 NON_BLANK_PATTERN = "\\P{javaWhitespace}"
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+
+def empty_strings() -> Column:
+    """An empty array of strings."""
+    return F.array().cast("array<string>")
 
 
 def split_fields(text: Column) -> Column:
@@ -47,12 +50,12 @@ def keyword_set(token: Column) -> Column:
     """
     trimmed = F.regexp_replace(token, ",+\\z", "")
     pieces = F.array_sort(F.array_distinct(F.split(trimmed, ",")))
-    return F.when(trimmed == "", EMPTY_STRINGS).otherwise(pieces)
+    return F.when(trimmed == "", empty_strings()).otherwise(pieces)
 
 
 def description_words(text: Column) -> Column:
     """Words of a description: case and punctuation kept; empty for null or blank text."""
-    return F.when(text.rlike(NON_BLANK_PATTERN), split_fields(text)).otherwise(EMPTY_STRINGS)
+    return F.when(text.rlike(NON_BLANK_PATTERN), split_fields(text)).otherwise(empty_strings())
 
 
 def search_terms(text: Column) -> Column:

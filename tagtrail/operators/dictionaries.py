@@ -22,7 +22,9 @@ def drop_header_lines(lines: DataFrame) -> DataFrame:
 
 
 def _classified(lines: DataFrame, id_bits: int) -> DataFrame:
-    fields = lines.select(*FILE_ORDER, "line", split_fields(F.col("line")).alias("f"))
+    # A one-row generator keeps the validity filter from being pushed below
+    # the split, which would repeat the split once per use of a field.
+    fields = lines.select(*FILE_ORDER, "line", F.explode(F.array(split_fields(F.col("line")))).alias("f"))
     token_id = integer_text(F.try_element_at("f", F.lit(1)), id_bits)
     reason = F.when(F.size("f") < 2, F.lit("too_few_tokens")).when(token_id.isNull(), F.lit("bad_id"))
     return fields.select(

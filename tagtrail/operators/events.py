@@ -45,14 +45,17 @@ def default_event_city(catalogue: DataFrame) -> DataFrame:
     return catalogue.select("event_id", event_city(F.col("place.location.city")).alias("city"))
 
 
-def latest_page_hits(found: DataFrame, keywords: DataFrame) -> DataFrame:
+def latest_page_hits(found: DataFrame, keywords: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One row per (keyword, event_id) of a log keyword, from its latest fetch.
 
     ``found`` is the flattened search pages. Keywords match exactly and
     case-sensitively; the result keeps ``fetched_at`` and the raw ``city``.
+    ``fields`` narrows the carried event fields (default: all), so a job that
+    needs no description neither reads nor shuffles it.
     """
+    fields = HIT_FIELDS if fields is None else fields
     relevant = found.where(F.col("event_id").isNotNull()).join(keywords, "keyword", "left_semi")
-    latest = F.max_by(F.struct("fetched_at", *HIT_FIELDS, "city"), F.col("fetched_at")).alias("h")
+    latest = F.max_by(F.struct("fetched_at", *fields, "city"), F.col("fetched_at")).alias("h")
     return relevant.groupBy("keyword", "event_id").agg(latest).select("keyword", "event_id", "h.*")
 
 

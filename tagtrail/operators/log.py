@@ -23,7 +23,12 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
     ``bad_timestamp`` (token 1 under 8 characters), ``bad_city_id`` (15th
     token from the end), ``bad_keyword_set_id`` (2nd token from the end).
     """
-    fields = lines.select("source_file", "line_no", "line", split_fields(F.col("line")).alias("f"))
+    # The fields come out of a one-row generator so that filters on the
+    # validity test are not pushed below it, which would repeat the split
+    # once per use of a field.
+    fields = lines.select(
+        "source_file", "line_no", "line", F.explode(F.array(split_fields(F.col("line")))).alias("f")
+    )
     stamp = F.try_element_at("f", F.lit(2))
     city_id = integer_text(F.try_element_at("f", F.lit(-15)), 32)
     tags_id = integer_text(F.try_element_at("f", F.lit(-2)), 64)

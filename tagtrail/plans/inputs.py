@@ -62,6 +62,12 @@ class Inputs:
     def hits(self) -> DataFrame:
         return events.with_event_keys(self.page_hits, self.day_pattern).select(*events.HIT_COLUMNS)
 
+    def hits_with(self, fields: list[str]) -> DataFrame:
+        """Hits carrying only the given event fields besides keys, day and city."""
+        carried = fields if "start_time" in fields else [*fields, "start_time"]
+        narrow = events.latest_page_hits(self.found_events, self.keywords, carried)
+        return events.with_event_keys(narrow, self.day_pattern).select("keyword", "event_id", *fields, "day", "city")
+
     @cached_property
     def search_hits(self) -> DataFrame:
         return events.hits_from_search(self.keywords, self.tables.event_catalogue, self.day_pattern)

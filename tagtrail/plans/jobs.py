@@ -56,13 +56,13 @@ def keyword_event_report_map(spark: SparkSession, folder: str) -> DataFrame:
 def top_attendees_report(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 guests occurring most often over all hits, each hit counted separately."""
     inp = Inputs(spark, folder)
-    return reports.top_attendees(inp.hits, inp.attendance)
+    return reports.top_attendees(inp.hits_with([]), inp.attendance)
 
 
 def all_attendee_counts_view(spark: SparkSession, folder: str, view: str = "allAttendees") -> DataFrame:
     """Every guest's occurrence count, registered as SQL view ``view``."""
     inp = Inputs(spark, folder)
-    return register_view(attendees.attendee_counts(inp.hits, inp.attendance), view)
+    return register_view(attendees.attendee_counts(inp.hits_with([]), inp.attendance), view)
 
 
 def full_report_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -174,7 +174,7 @@ def event_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visitors_by_keyword_day_city(spark: SparkSession, folder: str) -> DataFrame:
-    return events.visitors_by_keyword_day_city(Inputs(spark, folder).hits)
+    return events.visitors_by_keyword_day_city(Inputs(spark, folder).hits_with(["attending_count", "start_time"]))
 
 
 def merge_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +189,7 @@ def top_tokens(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def events_by_keyword(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    return events.events_by_keyword(inp.keywords, inp.hits)
+    return events.events_by_keyword(inp.keywords, inp.hits_with(["name", "attending_count", "start_time"]))
 
 
 def events_by_keyword_flatten(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,7 +197,7 @@ def events_by_keyword_flatten(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyword_visitor_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    totals = events.keyword_visitor_totals(Inputs(spark, folder).hits)
+    totals = events.keyword_visitor_totals(Inputs(spark, folder).hits_with(["attending_count", "start_time"]))
     order = [F.desc("total_visitors"), F.asc("keyword")]
     return rank_all(totals, order).select("keyword", "events", "total_visitors", "rank")
 
@@ -208,14 +208,14 @@ def city_event_visitors(spark: SparkSession, folder: str) -> DataFrame:
 
 def global_top_tokens(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     inp = Inputs(spark, folder)
-    found = inp.tables.event_catalogue.join(inp.hits.select("event_id"), "event_id", "left_semi")
+    found = inp.tables.event_catalogue.join(inp.hits_with([]).select("event_id"), "event_id", "left_semi")
     return tokens.global_top_tokens(tokens.event_token_counts(found), k)
 
 
 def search_vs_recorded_hits(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     searched = events.search_events(inp.keywords, inp.tables.event_catalogue)
-    return events.search_vs_recorded(inp.keywords, searched, inp.hits)
+    return events.search_vs_recorded(inp.keywords, searched, inp.hits_with([]))
 
 
 # --- guests -------------------------------------------------------------------
@@ -223,25 +223,25 @@ def search_vs_recorded_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_attendees(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    return attendees.join_attendees(inp.hits, inp.attendance)
+    return attendees.join_attendees(inp.hits_with([]), inp.attendance)
 
 
 def sort_attendees(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    counts = attendees.attendee_counts(inp.hits, inp.attendance)
+    counts = attendees.attendee_counts(inp.hits_with([]), inp.attendance)
     return rank_all(counts, attendees.guest_order()).select("rank", "attendee_id", "attendee_name", "occurrences")
 
 
 def top_attendees_by_name(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     inp = Inputs(spark, folder)
-    by_name = attendees.attendees_by_name(attendees.attendee_counts(inp.hits, inp.attendance))
+    by_name = attendees.attendees_by_name(attendees.attendee_counts(inp.hits_with([]), inp.attendance))
     order = [F.desc("occurrences"), F.asc_nulls_first("attendee_name")]
     return top_n(by_name, order, n).select("rank", "attendee_name", "occurrences", "ids")
 
 
 def attendees_per_keyword(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    return attendees.attendees_per_keyword(inp.hits, inp.attendance)
+    return attendees.attendees_per_keyword(inp.hits_with([]), inp.attendance)
 
 
 def attendee_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,5 +312,5 @@ def top_keywords_per_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyword_traffic_event_coverage(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    hit_keywords = inp.hits.select("keyword").distinct()
+    hit_keywords = inp.hits_with([]).select("keyword").distinct()
     return log.traffic_event_coverage(inp.log_with_lines, inp.keyword_latest, hit_keywords)
