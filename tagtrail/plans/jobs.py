@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.config import run_folder
+from tagtrail.config import materialize, run_folder
 from tagtrail.functions.dates import LEGACY_DAY_PATTERN
 from tagtrail.operators import attendees, dictionaries, events, log, tokens
 from tagtrail.operators.ranking import rank_all, top_n
-from tagtrail.plans import reports
+from tagtrail.plans import incremental, reports
 from tagtrail.plans.inputs import Inputs
 from tagtrail.plans.sinks import event_report_lines, keyword_report_lines, register_view, write_table, write_text
 from tagtrail.sources.pages import read_attendee_pages as flatten_attendee_pages
@@ -314,3 +314,23 @@ def keyword_traffic_event_coverage(spark: SparkSession, folder: str) -> DataFram
     inp = Inputs(spark, folder)
     hit_keywords = inp.hits_with([]).select("keyword").distinct()
     return log.traffic_event_coverage(inp.log_with_lines, inp.keyword_latest, hit_keywords)
+
+
+# --- incremental maintenance --------------------------------------------------
+
+
+def incremental_daily_keywords_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge the log one arrival day at a time into a stored keywords-by-day-and-city table."""
+    root = output or run_folder(spark, "incremental_daily_keywords_merge")
+    inp = Inputs(spark, folder)
+    return incremental.merge_arrival_days(
+        spark, inp.tables.log_lines, materialize(inp.keyword_latest), materialize(inp.city_latest), root
+    )
+
+
+def hits_upsert_from_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Upsert the folder's search pages, as one delivery, into a stored hits table."""
+    root = output or run_folder(spark, "hits_upsert_from_pages")
+    inp = Inputs(spark, folder)
+    stored = incremental.upsert_hits(spark, inp.tables.event_pages, materialize(inp.keywords), root)
+    return incremental.stored_hits_view(stored)

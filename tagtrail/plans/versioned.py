@@ -1,0 +1,55 @@
+"""Tables updated by writing whole new versions.
+
+A table lives in a folder of version folders ``v000001``, ``v000002``, ...;
+a version counts once its ``_SUCCESS`` marker exists. A merge reads the
+current version and writes the next one, so a failed write leaves the
+current version untouched and a rerun simply writes again. Older versions
+stay in place for readers that still use them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def versions(self) -> list[int]:
+        """Committed version numbers, oldest first."""
+        jvm, path, fs = self._fs()
+        if not fs.exists(path):
+            return []
+        found = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("v") and name[1:].isdigit():
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    found.append(int(name[1:]))
+        return sorted(found)
+
+    def path_of(self, version: int) -> str:
+        return f"{self.root}/v{version:06d}"
+
+    def read(self) -> DataFrame:
+        """The current version, or an empty table before the first write."""
+        versions = self.versions()
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path_of(versions[-1]))
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version and return it as read back."""
+        versions = self.versions()
+        target = self.path_of((versions[-1] if versions else 0) + 1)
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(target)
+        return self.spark.read.schema(self.schema).parquet(target)
