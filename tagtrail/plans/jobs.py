@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.config import materialize, run_folder
 from tagtrail.functions.dates import LEGACY_DAY_PATTERN
-from tagtrail.operators import attendees, dictionaries, events, log, tokens
+from tagtrail.operators import attendees, dictionaries, events, graphs, log, sketches, tokens
 from tagtrail.operators.ranking import rank_all, top_n
 from tagtrail.plans import incremental, reports
 from tagtrail.plans.inputs import Inputs
@@ -334,3 +334,40 @@ def hits_upsert_from_pages(spark: SparkSession, folder: str, output: str | None
     inp = Inputs(spark, folder)
     stored = incremental.upsert_hits(spark, inp.tables.event_pages, materialize(inp.keywords), root)
     return incremental.stored_hits_view(stored)
+
+
+# --- approximate counts and graphs --------------------------------------------
+
+
+def approx_distinct_keywords_by_day_city(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return sketches.approx_distinct_keywords_by_day_city(inp.log, inp.keyword_latest, inp.city_latest)
+
+
+def approx_distinct_guests_by_keyword(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return sketches.approx_distinct_guests_by_keyword(inp.hits_with([]), inp.attendance)
+
+
+def approx_top_attendees(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    inp = Inputs(spark, folder)
+    weighted = inp.attendance.join(attendees.hit_weights(inp.hits_with([])), "event_id")
+    return sketches.approx_top_guests(weighted, n).select("attendee_id", "attendee_name", "occurrences_estimate")
+
+
+def approx_keyword_mentions_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    per_set = log.distinct_line_counts(inp.log_with_lines, ["day", "tags_id"]).join(inp.keyword_latest, "tags_id")
+    items = per_set.select("day", F.explode("keywords").alias("keyword"), "lines")
+    estimates = sketches.count_min_estimates(items, "day", "keyword", "lines")
+    return estimates.select("day", "keyword", F.col("estimate").alias("lines_estimate"))
+
+
+def keyword_cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    used = log.referenced_keyword_sets(inp.log, inp.keyword_latest)
+    return graphs.keyword_cooccurrence_components(used, inp.keywords)
+
+
+def event_co_attendance_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graphs.event_co_attendance_components(Inputs(spark, folder).attendance)
