@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.config import materialize, run_folder
 from tagtrail.functions.dates import LEGACY_DAY_PATTERN
-from tagtrail.operators import attendees, dictionaries, events, graphs, log, sketches, tokens
+from tagtrail.operators import attendees, dictionaries, events, graphs, log, models, sketches, tokens
 from tagtrail.operators.ranking import rank_all, top_n
 from tagtrail.plans import incremental, reports
 from tagtrail.plans.inputs import Inputs
@@ -371,3 +371,17 @@ def keyword_cooccurrence_components(spark: SparkSession, folder: str) -> DataFra
 
 def event_co_attendance_components(spark: SparkSession, folder: str) -> DataFrame:
     return graphs.event_co_attendance_components(Inputs(spark, folder).attendance)
+
+
+# --- learned estimates --------------------------------------------------------
+
+
+def visitor_count_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted visitor counts for catalogue events that declare none."""
+    return models.impute_visitor_counts(Inputs(spark, folder).tables.event_catalogue)
+
+
+def keyword_event_relevance_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Events likely to match log keywords that were never searched, scored by a model of recorded searches."""
+    inp = Inputs(spark, folder)
+    return models.score_unsearched_keywords(inp.found_events, inp.tables.event_catalogue, inp.keywords)
