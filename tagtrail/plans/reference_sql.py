@@ -106,6 +106,55 @@ hit_guests AS (
 ),
 guest_counts AS (
   SELECT attendee_id, attendee_name, count(*)::BIGINT AS occurrences FROM hit_guests GROUP BY ALL
+),
+kw_terms AS (
+  SELECT keyword, unnest(list_distinct(list_transform(regexp_extract_all(keyword, '[\p{L}\p{Nd}]+'), lambda t: lower(t)))) AS term
+  FROM log_keywords
+),
+needed AS (SELECT keyword, count(*) AS needed FROM kw_terms GROUP BY ALL),
+ev_terms AS (
+  SELECT event_id, unnest(list_distinct(list_transform(
+           regexp_extract_all(concat_ws(' ', name, description), '[\p{L}\p{Nd}]+'), lambda t: lower(t)))) AS term
+  FROM event_catalogue
+),
+shared AS (
+  SELECT k.keyword, e.event_id, count(*) AS shared
+  FROM kw_terms k JOIN ev_terms e ON k.term = e.term GROUP BY k.keyword, e.event_id
+),
+matched AS (
+  SELECT s.keyword, s.event_id FROM shared s JOIN needed n ON s.keyword = n.keyword WHERE s.shared = n.needed
+),
+search_hits AS (
+  SELECT m.keyword, m.event_id, c.name, c.description, c.attending_count, c.start_time,
+         c.place.location.city AS raw_city,
+         coalesce(strftime(timezone('UTC', c.start_time), '%Y-%m-%d'), '1990-01-01') AS day,
+         coalesce(c.place.location.city, 'unknown') AS city
+  FROM matched m JOIN event_catalogue c ON m.event_id = c.event_id
+),
+catalogue_words AS (
+  SELECT event_id,
+         unnest(regexp_split_to_array(regexp_replace(description, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]+')) AS token
+  FROM event_catalogue
+  WHERE regexp_matches(description,
+    '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]')
+),
+catalogue_token_counts AS (
+  SELECT event_id, token, count(*)::BIGINT AS n FROM catalogue_words GROUP BY ALL
+),
+day_city_keywords AS (
+  SELECT day, city, list_sort(list_distinct(list(keyword))) AS keywords
+  FROM (SELECT day, city, unnest(CASE WHEN keywords IS NULL OR len(keywords) = 0
+                                      THEN [NULL]::VARCHAR[] ELSE keywords END) AS keyword
+        FROM enriched)
+  GROUP BY day, city
+),
+event_report AS (
+  SELECT v.keyword, v.day, v.city, v.total_visitors, coalesce(t.top_tokens, []) AS top_tokens
+  FROM (SELECT keyword, day, city, sum(coalesce(attending_count, 0))::BIGINT AS total_visitors
+        FROM hits GROUP BY ALL) v
+  LEFT JOIN (SELECT keyword, day, city, list({'token': token, 'n': n} ORDER BY rank) AS top_tokens
+             FROM ranked_tokens WHERE rank <= 10 GROUP BY ALL) t
+    ON v.keyword = t.keyword AND v.day = t.day AND v.city = t.city
 )
 """
 
@@ -125,13 +174,7 @@ ENRICHED_LOG_SQL = PRELUDE + (
 
 DISTINCT_KEYWORDS_SQL = PRELUDE + "SELECT keyword FROM log_keywords"
 
-DAILY_CITY_KEYWORDS_REPORT_SQL = PRELUDE + r"""
-SELECT day, city, list_sort(list_distinct(list(keyword))) AS keywords
-FROM (SELECT day, city, unnest(CASE WHEN keywords IS NULL OR len(keywords) = 0
-                                    THEN [NULL]::VARCHAR[] ELSE keywords END) AS keyword
-      FROM enriched)
-GROUP BY day, city
-"""
+DAILY_CITY_KEYWORDS_REPORT_SQL = PRELUDE + "SELECT day, city, keywords FROM day_city_keywords"
 
 HITS_FROM_PAGES_SQL = PRELUDE + (
     "SELECT keyword, event_id, name, description, attending_count, start_time, day, city FROM hits"
@@ -146,15 +189,7 @@ MERGE_TOKEN_COUNTS_SQL = PRELUDE + "SELECT keyword, day, city, token, n FROM mer
 
 TOP_TOKENS_SQL = PRELUDE + "SELECT keyword, day, city, rank, token, n FROM ranked_tokens WHERE rank <= 10"
 
-KEYWORD_EVENT_REPORT_FROM_PAGES_SQL = PRELUDE + r"""
-SELECT v.keyword, v.day, v.city, v.total_visitors,
-       coalesce(t.top_tokens, []) AS top_tokens
-FROM (SELECT keyword, day, city, sum(coalesce(attending_count, 0))::BIGINT AS total_visitors
-      FROM hits GROUP BY ALL) v
-LEFT JOIN (SELECT keyword, day, city, list({'token': token, 'n': n} ORDER BY rank) AS top_tokens
-           FROM ranked_tokens WHERE rank <= 10 GROUP BY ALL) t
-  ON v.keyword = t.keyword AND v.day = t.day AND v.city = t.city
-"""
+KEYWORD_EVENT_REPORT_FROM_PAGES_SQL = PRELUDE + "SELECT keyword, day, city, total_visitors, top_tokens FROM event_report"
 
 EVENT_TOKEN_COUNTS_SQL = PRELUDE + r"""
 SELECT event_id, token, count(*)::BIGINT AS n
@@ -182,26 +217,8 @@ FROM guest_counts
 
 TOP_ATTENDEES_REPORT_SQL = SORT_ATTENDEES_SQL.replace("FROM guest_counts\n", "FROM guest_counts\nQUALIFY rank <= 20\n")
 
-SEARCH_EVENTS_SQL = PRELUDE + r""",
-kw_terms AS (
-  SELECT keyword, unnest(list_distinct(list_transform(regexp_extract_all(keyword, '[\p{L}\p{Nd}]+'), lambda t: lower(t)))) AS term
-  FROM log_keywords
-),
-needed AS (SELECT keyword, count(*) AS needed FROM kw_terms GROUP BY ALL),
-ev_terms AS (
-  SELECT event_id, unnest(list_distinct(list_transform(
-           regexp_extract_all(concat_ws(' ', name, description), '[\p{L}\p{Nd}]+'), lambda t: lower(t)))) AS term
-  FROM event_catalogue
-),
-shared AS (
-  SELECT k.keyword, e.event_id, count(*) AS shared
-  FROM kw_terms k JOIN ev_terms e ON k.term = e.term GROUP BY k.keyword, e.event_id
-),
-matched AS (
-  SELECT s.keyword, s.event_id FROM shared s JOIN needed n ON s.keyword = n.keyword WHERE s.shared = n.needed
-)
-SELECT m.keyword, m.event_id, c.name, c.description, c.attending_count, c.start_time, c.place.location.city AS city
-FROM matched m JOIN event_catalogue c ON m.event_id = c.event_id
+SEARCH_EVENTS_SQL = PRELUDE + r"""
+SELECT keyword, event_id, name, description, attending_count, start_time, raw_city AS city FROM search_hits
 """
 
 QUARANTINE_MALFORMED_LINES_SQL = PRELUDE + r"""
@@ -250,6 +267,185 @@ FROM (SELECT day, unnest(keywords) AS keyword FROM enriched WHERE keywords IS NO
 GROUP BY ALL
 """
 
+DROP_DICTIONARY_HEADER_LINES_SQL = PRELUDE + r"""
+SELECT 'keyword' AS dictionary, source_file, line_no, line FROM kw_fields
+UNION ALL
+SELECT 'city', source_file, line_no, line FROM city_fields
+"""
+
+READ_EVENT_PAGES_SQL = PRELUDE + r"""
+SELECT keyword, page_no, fetched_at, event_id, name, description, attending_count, start_time, city FROM found
+"""
+
+DERIVE_EVENT_DAY_SQL = PRELUDE + r"""
+SELECT event_id, coalesce(strftime(timezone('UTC', start_time), '%Y-%m-%d'), '1990-01-01') AS day FROM event_catalogue
+"""
+
+DEFAULT_EVENT_CITY_SQL = PRELUDE + r"""
+SELECT event_id, coalesce(place.location.city, 'unknown') AS city FROM event_catalogue
+"""
+
+HITS_FROM_SEARCH_SQL = PRELUDE + r"""
+SELECT keyword, event_id, name, description, attending_count, start_time, day, city FROM search_hits
+"""
+
+KEYWORD_EVENT_REPORT_FROM_CATALOGUE_SQL = PRELUDE + r""",
+search_merged AS (
+  SELECT h.keyword, h.day, h.city, t.token, sum(t.n)::BIGINT AS n
+  FROM search_hits h JOIN catalogue_token_counts t ON h.event_id = t.event_id GROUP BY ALL
+),
+search_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY keyword, day, city ORDER BY n DESC, token) AS rank FROM search_merged
+)
+SELECT v.keyword, v.day, v.city, v.total_visitors, coalesce(t.top_tokens, []) AS top_tokens
+FROM (SELECT keyword, day, city, sum(coalesce(attending_count, 0))::BIGINT AS total_visitors
+      FROM search_hits GROUP BY ALL) v
+LEFT JOIN (SELECT keyword, day, city, list({'token': token, 'n': n} ORDER BY rank) AS top_tokens
+           FROM search_ranked WHERE rank <= 10 GROUP BY ALL) t
+  ON v.keyword = t.keyword AND v.day = t.day AND v.city = t.city
+"""
+
+LEGACY_DAY_PATTERN_EVENT_REPORT_SQL = PRELUDE.replace("'%Y-%m-%d'", "'%Y-%M-%d'") + (
+    "SELECT keyword, day, city, total_visitors, top_tokens FROM event_report"
+)
+
+EVENTS_BY_KEYWORD_FLATTEN_SQL = PRELUDE + r"""
+SELECT keyword, event_id, name, attending_count, day, city FROM hits
+"""
+
+DUPLICATE_DICTIONARY_IDS_SQL = PRELUDE + r"""
+SELECT 'keyword' AS dictionary, tags_id AS id, count(*)::BIGINT AS lines,
+       (list(source_file ORDER BY source_file DESC, line_no DESC))[1] AS winner_file,
+       (list(line_no ORDER BY source_file DESC, line_no DESC))[1] AS winner_line_no
+FROM kw_parsed GROUP BY tags_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'city', city_id::BIGINT, count(*)::BIGINT,
+       (list(source_file ORDER BY source_file DESC, line_no DESC))[1],
+       (list(line_no ORDER BY source_file DESC, line_no DESC))[1]
+FROM city_parsed GROUP BY city_id HAVING count(*) >= 2
+"""
+
+CITY_NAME_COLLISIONS_SQL = PRELUDE + r"""
+SELECT city, list_sort(list(city_id)) AS city_ids, count(*)::BIGINT AS ids
+FROM city_latest WHERE city IS NOT NULL GROUP BY city HAVING count(*) >= 2
+"""
+
+LATE_LOG_LINES_SQL = PRELUDE + r"""
+SELECT source_file, line_no, day, arrival_day, date_diff('day', d, a)::INTEGER AS days_late
+FROM (SELECT source_file, line_no, day, split_part(source_file, '/', 2) AS arrival_day,
+             try_strptime(day, '%Y%m%d')::DATE AS d,
+             try_strptime(split_part(source_file, '/', 2), '%Y%m%d')::DATE AS a
+      FROM log_parsed)
+WHERE d < a
+"""
+
+REPEATED_LOG_LINES_SQL = PRELUDE + r"""
+SELECT line, count(*)::BIGINT AS copies,
+       (list(source_file ORDER BY source_file, line_no))[1] AS first_file,
+       (list(line_no ORDER BY source_file, line_no))[1] AS first_line_no
+FROM bid_log_lines GROUP BY line HAVING count(*) >= 2
+"""
+
+REPEATED_PAGES_SQL = PRELUDE + r"""
+SELECT 'event' AS source, keyword AS subject, page_no, fetched_at, count(*)::BIGINT AS copies
+FROM event_pages GROUP BY keyword, page_no, fetched_at, data HAVING count(*) >= 2
+UNION ALL
+SELECT 'attendee', event_id, page_no, fetched_at, count(*)::BIGINT
+FROM attendee_pages GROUP BY event_id, page_no, fetched_at, data HAVING count(*) >= 2
+"""
+
+ATTENDEE_NAME_COLLISIONS_SQL = PRELUDE + r"""
+SELECT attendee_name, count(DISTINCT attendee_id)::BIGINT AS ids
+FROM attendance WHERE attendee_id IS NOT NULL AND attendee_name IS NOT NULL
+GROUP BY attendee_name HAVING count(DISTINCT attendee_id) >= 2
+"""
+
+EVENT_ATTENDANCE_GAP_SQL = PRELUDE + r"""
+SELECT c.event_id, c.attending_count AS declared, coalesce(l.listed, 0)::BIGINT AS listed,
+       c.attending_count - coalesce(l.listed, 0) AS gap
+FROM event_catalogue c
+LEFT JOIN (SELECT event_id, count(DISTINCT attendee_id) AS listed FROM attendance GROUP BY event_id) l
+  ON c.event_id = l.event_id
+"""
+
+SEARCH_VS_RECORDED_HITS_SQL = PRELUDE + r""",
+both_sets AS (
+  SELECT coalesce(s.keyword, p.keyword) AS keyword, s.event_id AS in_search, p.event_id AS in_pages
+  FROM matched s FULL JOIN (SELECT keyword, event_id FROM hits) p
+    ON s.keyword = p.keyword AND s.event_id = p.event_id
+)
+SELECT k.keyword,
+       count(*) FILTER (WHERE in_search IS NOT NULL AND in_pages IS NOT NULL)::BIGINT AS both,
+       count(*) FILTER (WHERE in_search IS NOT NULL AND in_pages IS NULL)::BIGINT AS search_only,
+       count(*) FILTER (WHERE in_search IS NULL AND in_pages IS NOT NULL)::BIGINT AS pages_only
+FROM log_keywords k LEFT JOIN both_sets b ON b.keyword = k.keyword
+GROUP BY k.keyword
+"""
+
+TOP_KEYWORDS_PER_CITY_SQL = PRELUDE + r"""
+SELECT city, rank, keyword, mentions FROM (
+  SELECT city, keyword, mentions,
+         row_number() OVER (PARTITION BY city ORDER BY mentions DESC, keyword)::BIGINT AS rank
+  FROM (SELECT city, keyword, count(DISTINCT line)::BIGINT AS mentions
+        FROM (SELECT city, line, unnest(keywords) AS keyword FROM enriched WHERE keywords IS NOT NULL)
+        GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+KEYWORD_VISITOR_RANKING_SQL = PRELUDE + r"""
+SELECT keyword, events, total_visitors,
+       row_number() OVER (ORDER BY total_visitors DESC, keyword)::BIGINT AS rank
+FROM (SELECT keyword, count(*)::BIGINT AS events, sum(coalesce(attending_count, 0))::BIGINT AS total_visitors
+      FROM hits GROUP BY keyword)
+"""
+
+GLOBAL_TOP_TOKENS_SQL = PRELUDE + r"""
+SELECT rank, token, n FROM (
+  SELECT token, n, row_number() OVER (ORDER BY n DESC, token)::BIGINT AS rank
+  FROM (SELECT token, sum(n)::BIGINT AS n FROM catalogue_token_counts
+        WHERE event_id IN (SELECT event_id FROM hits) GROUP BY token))
+WHERE rank <= 100
+"""
+
+ATTENDEES_PER_KEYWORD_SQL = PRELUDE + r"""
+SELECT keyword, rank, attendee_id, attendee_name, events FROM (
+  SELECT keyword, attendee_id, attendee_name, events,
+         row_number() OVER (PARTITION BY keyword ORDER BY events DESC, attendee_id,
+                            attendee_name NULLS FIRST)::BIGINT AS rank
+  FROM (SELECT keyword, attendee_id, attendee_name, count(DISTINCT event_id)::BIGINT AS events
+        FROM hit_guests WHERE attendee_id IS NOT NULL GROUP BY ALL))
+WHERE rank <= 5
+"""
+
+TOP_ATTENDEES_BY_NAME_SQL = PRELUDE + r"""
+SELECT rank, attendee_name, occurrences, ids FROM (
+  SELECT attendee_name, occurrences, ids,
+         row_number() OVER (ORDER BY occurrences DESC, attendee_name NULLS FIRST)::BIGINT AS rank
+  FROM (SELECT attendee_name, count(*)::BIGINT AS occurrences, count(DISTINCT attendee_id)::BIGINT AS ids
+        FROM hit_guests GROUP BY attendee_name))
+WHERE rank <= 20
+"""
+
+KEYWORD_TRAFFIC_EVENT_COVERAGE_SQL = PRELUDE + r"""
+SELECT day, count(DISTINCT line)::BIGINT AS lines,
+       count(DISTINCT CASE WHEN len(list_intersect(coalesce(keywords, []),
+                                 (SELECT list(DISTINCT keyword) FROM hits))) > 0 THEN line END)::BIGINT AS covered
+FROM enriched GROUP BY day
+"""
+
+KEYWORD_REPORT_TEXT_EXPORT_SQL = PRELUDE + r"""
+SELECT 'City : ' || coalesce(city, 'null') || ' and date : ' || day || ' have next tags: '
+       || array_to_string(list_transform(keywords, lambda k: k || ' '), '') AS line
+FROM day_city_keywords
+"""
+
+EVENT_REPORT_TEXT_EXPORT_SQL = PRELUDE + r"""
+SELECT 'KEYWORD : ' || keyword || ' DAY : ' || day || ' CITY : ' || city
+       || ' TOTAL_AMOUNT_OF_VISITORS : ' || total_visitors::VARCHAR || ' TOKEN_MAP : '
+       || array_to_string(list_transform(top_tokens, lambda e: e.token || ' ' || e.n::VARCHAR || ' | '), '') AS line
+FROM event_report
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "parse_keyword_dictionary": PARSE_KEYWORD_DICTIONARY_SQL,
@@ -277,4 +473,28 @@ REFERENCE_SQL = {
     "log_lines_by_day_city": LOG_LINES_BY_DAY_CITY_SQL,
     "unknown_reference_lines": UNKNOWN_REFERENCE_LINES_SQL,
     "new_keywords_by_day": NEW_KEYWORDS_BY_DAY_SQL,
+    "drop_dictionary_header_lines": DROP_DICTIONARY_HEADER_LINES_SQL,
+    "read_event_pages": READ_EVENT_PAGES_SQL,
+    "derive_event_day": DERIVE_EVENT_DAY_SQL,
+    "default_event_city": DEFAULT_EVENT_CITY_SQL,
+    "hits_from_search": HITS_FROM_SEARCH_SQL,
+    "keyword_event_report_from_catalogue": KEYWORD_EVENT_REPORT_FROM_CATALOGUE_SQL,
+    "legacy_day_pattern_event_report": LEGACY_DAY_PATTERN_EVENT_REPORT_SQL,
+    "events_by_keyword_flatten": EVENTS_BY_KEYWORD_FLATTEN_SQL,
+    "duplicate_dictionary_ids": DUPLICATE_DICTIONARY_IDS_SQL,
+    "city_name_collisions": CITY_NAME_COLLISIONS_SQL,
+    "late_log_lines": LATE_LOG_LINES_SQL,
+    "repeated_log_lines": REPEATED_LOG_LINES_SQL,
+    "repeated_pages": REPEATED_PAGES_SQL,
+    "attendee_name_collisions": ATTENDEE_NAME_COLLISIONS_SQL,
+    "event_attendance_gap": EVENT_ATTENDANCE_GAP_SQL,
+    "search_vs_recorded_hits": SEARCH_VS_RECORDED_HITS_SQL,
+    "top_keywords_per_city": TOP_KEYWORDS_PER_CITY_SQL,
+    "keyword_visitor_ranking": KEYWORD_VISITOR_RANKING_SQL,
+    "global_top_tokens": GLOBAL_TOP_TOKENS_SQL,
+    "attendees_per_keyword": ATTENDEES_PER_KEYWORD_SQL,
+    "top_attendees_by_name": TOP_ATTENDEES_BY_NAME_SQL,
+    "keyword_traffic_event_coverage": KEYWORD_TRAFFIC_EVENT_COVERAGE_SQL,
+    "keyword_report_text_export": KEYWORD_REPORT_TEXT_EXPORT_SQL,
+    "event_report_text_export": EVENT_REPORT_TEXT_EXPORT_SQL,
 }
