@@ -64,11 +64,12 @@ def search_terms(text: Column) -> Column:
     return F.array_distinct(F.transform(runs, lambda term: F.lower(term)))
 
 
-def line_digest(text: Column) -> Column:
-    """128-bit digest of a line, used as its identity when counting distinct lines.
+def line_digest(text: Column) -> list[Column]:
+    """A 128-bit identity of a line as two 64-bit hashes (``d1``, ``d2``) with different seeds.
 
-    Shuffling 16 bytes instead of the full text keeps distinct-line counts
-    cheap on a large log; two different lines sharing an MD5 digest is
-    vanishingly unlikely at any realistic line count.
+    Counting distinct lines by this pair shuffles two fixed-width longs
+    instead of the full text, and fixed-width keys keep the aggregation on
+    Spark's hash path. Two different lines sharing both hashes is vanishingly
+    unlikely at any realistic line count.
     """
-    return F.unhex(F.md5(text))
+    return [F.xxhash64(text).alias("d1"), F.xxhash64(F.lit("line"), text).alias("d2")]

@@ -102,7 +102,7 @@ def distinct_keywords(log: DataFrame, keyword_latest: DataFrame) -> DataFrame:
 def distinct_line_counts(log_with_lines: DataFrame, keys: list[str]) -> DataFrame:
     """Number of distinct line texts per group of ``keys`` (a line's text fixes its day and ids)."""
     return log_with_lines.groupBy(*keys).agg(
-        F.count_distinct(line_digest(F.col("line"))).alias("lines")
+        F.count_distinct(*line_digest(F.col("line"))).alias("lines")
     )
 
 
@@ -195,10 +195,9 @@ def repeated_log_lines(lines: DataFrame) -> DataFrame:
     Copies are first found by digest, which shuffles 16 bytes per line; only
     lines whose digest repeats are then grouped by their full text.
     """
-    digest = line_digest(F.col("line"))
-    keyed = lines.select("source_file", "line_no", "line", digest.alias("digest"))
-    repeated = keyed.groupBy("digest").count().where(F.col("count") >= 2).select("digest")
-    candidates = keyed.join(repeated, "digest", "left_semi")
+    keyed = lines.select("source_file", "line_no", "line", *line_digest(F.col("line")))
+    repeated = keyed.groupBy("d1", "d2").count().where(F.col("count") >= 2).select("d1", "d2")
+    candidates = keyed.join(repeated, ["d1", "d2"], "left_semi")
     first = F.min(F.struct("source_file", "line_no"))
     return candidates.groupBy("line").agg(F.count("*").alias("copies"), first.alias("first")).where(
         F.col("copies") >= 2

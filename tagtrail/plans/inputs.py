@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtrail.config import materialize
 from tagtrail.operators import dictionaries as dicts
 from tagtrail.operators import events, log
 from tagtrail.sources.pages import read_attendee_pages, read_event_pages
@@ -45,9 +46,18 @@ class Inputs:
     def enriched(self) -> DataFrame:
         return log.enrich_log(self.log, self.keyword_latest, self.city_latest)
 
+    @cached_property
+    def log_combos(self) -> DataFrame:
+        """Distinct (day, city_id, tags_id) of valid log lines: all that the reports need of the log."""
+        return self.log.select("day", "city_id", "tags_id").distinct()
+
+    def share_log_combos(self) -> None:
+        """Materialize the log combinations once, so jobs producing several reports read the log once."""
+        self.__dict__["log_combos"] = materialize(self.log_combos)
+
     @cached_property
     def keywords(self) -> DataFrame:
-        return log.distinct_keywords(self.log, self.keyword_latest)
+        return log.distinct_keywords(self.log_combos, self.keyword_latest)
 
     @cached_property
     def found_events(self) -> DataFrame:

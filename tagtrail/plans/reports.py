@@ -18,7 +18,7 @@ from tagtrail.plans.sinks import row_count_table, write_table
 
 def keywords_by_day_city(inp: Inputs) -> DataFrame:
     """day, city, keywords."""
-    return log.keywords_by_day_city(inp.log, inp.keyword_latest, inp.city_latest)
+    return log.keywords_by_day_city(inp.log_combos, inp.keyword_latest, inp.city_latest)
 
 
 def event_report_from_hits(hits: DataFrame, k: int = 10) -> DataFrame:
@@ -48,10 +48,12 @@ def top_attendees(hits: DataFrame, attendance: DataFrame, n: int = 20) -> DataFr
 def full_run(inp: Inputs, output: str, k: int = 10, n: int = 20) -> DataFrame:
     """Write all three reports under ``output`` and return each one's written row count.
 
-    The hits are materialized once, so the keyword-event report and the guest
-    report see the same hits, and the pages are read once.
+    The log's day-city-set combinations and the hits are materialized once:
+    the log and the pages are each read once, and the keyword-event report
+    and the guest report see the same hits.
     """
     spark = inp.spark
+    inp.share_log_combos()
     hits = materialize(inp.hits)
     written = {
         "keywords_by_day_city": write_table(keywords_by_day_city(inp), f"{output}/keywords_by_day_city"),
