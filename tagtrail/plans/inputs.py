@@ -54,10 +54,16 @@ class Inputs:
     def share_log_combos(self) -> None:
         """Materialize the log combinations once, so jobs producing several reports read the log once."""
         self.__dict__["log_combos"] = materialize(self.log_combos)
+        self.__dict__["log_source"] = self.__dict__["log_combos"]
+
+    @cached_property
+    def log_source(self) -> DataFrame:
+        """Where log-derived lookups start: the parsed log, or the shared combinations once materialized."""
+        return self.log
 
     @cached_property
     def keywords(self) -> DataFrame:
-        return log.distinct_keywords(self.log_combos, self.keyword_latest)
+        return log.distinct_keywords(self.log_source, self.keyword_latest)
 
     @cached_property
     def found_events(self) -> DataFrame:

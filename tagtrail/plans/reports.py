@@ -18,7 +18,7 @@ from tagtrail.plans.sinks import row_count_table, write_table
 
 def keywords_by_day_city(inp: Inputs) -> DataFrame:
     """day, city, keywords."""
-    return log.keywords_by_day_city(inp.log_combos, inp.keyword_latest, inp.city_latest)
+    return log.keywords_by_day_city(inp.log_source, inp.keyword_latest, inp.city_latest)
 
 
 def event_report_from_hits(hits: DataFrame, k: int = 10) -> DataFrame:
