@@ -73,3 +73,20 @@ def line_digest(text: Column) -> list[Column]:
     unlikely at any realistic line count.
     """
     return [F.xxhash64(text).alias("d1"), F.xxhash64(F.lit("line"), text).alias("d2")]
+
+
+def keep_valid(classified, on_malformed: str = "drop"):
+    """Rows whose ``reason`` is null; malformed rows are dropped or, with ``'fail'``, stop the job.
+
+    With ``'fail'`` the first malformed row met raises an error naming its
+    file, line number and reason.
+    """
+    if on_malformed == "drop":
+        return classified.where(F.col("reason").isNull())
+    if on_malformed != "fail":
+        raise ValueError("on_malformed must be 'drop' or 'fail'")
+    message = F.concat(
+        F.lit("malformed line "), F.col("source_file"), F.lit(":"), F.col("line_no").cast("string"),
+        F.lit(" ("), F.col("reason"), F.lit(")"),
+    )
+    return classified.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))

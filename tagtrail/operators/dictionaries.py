@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.functions.text import integer_text, keyword_set, split_fields
+from tagtrail.functions.text import integer_text, keep_valid, keyword_set, split_fields
 
 FILE_ORDER = ("source_file", "line_no")
 
@@ -60,20 +60,21 @@ def classify_city_dictionary(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_keyword_dictionary(lines: DataFrame) -> DataFrame:
+def parse_keyword_dictionary(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Valid keyword dictionary lines: source_file, line_no, tags_id, keywords.
 
     Token 0 is the id, token 1 a comma list turned into a sorted set; later
-    tokens are ignored. Malformed lines are set aside (see :func:`rejected`).
+    tokens are ignored. Malformed lines are set aside (``on_malformed='drop'``,
+    see :func:`classify_keyword_dictionary`) or stop the job (``'fail'``).
     """
     c = classify_keyword_dictionary(lines)
-    return c.where(F.col("reason").isNull()).select(*FILE_ORDER, "tags_id", "keywords")
+    return keep_valid(c, on_malformed).select(*FILE_ORDER, "tags_id", "keywords")
 
 
-def parse_city_dictionary(lines: DataFrame) -> DataFrame:
+def parse_city_dictionary(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Valid city dictionary lines: source_file, line_no, city_id, city (token 1 only)."""
     c = classify_city_dictionary(lines)
-    return c.where(F.col("reason").isNull()).select(*FILE_ORDER, "city_id", "city")
+    return keep_valid(c, on_malformed).select(*FILE_ORDER, "city_id", "city")
 
 
 def latest_per_id(parsed: DataFrame, id_col: str, value_cols: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtrail.functions.text import integer_text, line_digest, split_fields
+from tagtrail.functions.text import integer_text, keep_valid, line_digest, split_fields
 
 
 def classify_log_lines(lines: DataFrame) -> DataFrame:
@@ -49,13 +49,15 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_log_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+def parse_log_lines(lines: DataFrame, keep_line: bool = False, on_malformed: str = "drop") -> DataFrame:
     """Valid log lines: source_file, line_no, day, city_id, tags_id (plus ``line`` on request).
 
-    The day is the first 8 characters of token 1 and is never checked as a date.
+    The day is the first 8 characters of token 1 and is never checked as a
+    date. Malformed lines are set aside (``on_malformed='drop'``) or stop
+    the job (``'fail'``).
     """
     cols = ["source_file", "line_no", "day", "city_id", "tags_id"] + (["line"] if keep_line else [])
-    return classify_log_lines(lines).where(F.col("reason").isNull()).select(*cols)
+    return keep_valid(classify_log_lines(lines), on_malformed).select(*cols)
 
 
 def rejected_log_lines(lines: DataFrame) -> DataFrame:

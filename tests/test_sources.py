@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tagtrail.operators import dictionaries, log
@@ -69,3 +71,22 @@ def test_each_rejection_reason(spark):
     assert got == {1: "too_few_tokens", 2: "bad_timestamp", 3: "bad_city_id", 4: "bad_keyword_set_id",
                    5: "bad_keyword_set_id", 6: None}
     assert log.parse_log_lines(df).where(F.col("tags_id") == 7).count() == 1
+
+
+def test_malformed_lines_can_stop_the_job(spark):
+    table = spark.createDataFrame(golden.LOG_LINES, TABLE_SCHEMAS["bid_log_lines"])
+    assert log.parse_log_lines(table).count() == len(golden.LOG_LINES) - 1
+    with pytest.raises(Exception, match="malformed line"):
+        log.parse_log_lines(table, on_malformed="fail").count()
+    keywords = spark.createDataFrame(golden.KEYWORD_LINES, TABLE_SCHEMAS["keyword_dict_lines"])
+    with pytest.raises(Exception, match="bad_id"):
+        dictionaries.parse_keyword_dictionary(keywords, on_malformed="fail").collect()
+
+
+def test_header_only_and_empty_dictionaries_are_empty(spark):
+    schema = TABLE_SCHEMAS["city_dict_lines"]
+    header_only = spark.createDataFrame([("c.txt", 1, "id city"), ("c.txt", 2, "id city")], schema)
+    empty = spark.createDataFrame([], schema)
+    assert dictionaries.parse_city_dictionary(header_only).count() == 0
+    assert dictionaries.parse_city_dictionary(empty).count() == 0
+    assert dictionaries.city_dictionary_latest(empty).count() == 0
