@@ -21,13 +21,13 @@ def test_keyword_sets(spark):
 
 
 def test_field_splitting(spark):
-    got = one_column(spark, ["a\tb  ", " a", "a b c", "", "x\x0by"], split_fields)
-    assert got == [["a", "b"], ["", "a"], ["a b", "c"], [""], ["x", "y"]]
+    got = one_column(spark, ["a\tb  ", " a", "a\u00a0b c", "", "x\x0by"], split_fields)
+    assert got == [["a", "b"], ["", "a"], ["a\u00a0b", "c"], [""], ["x", "y"]]
 
 
 def test_description_words(spark):
-    got = one_column(spark, ["\t\t", "  ", None, " x", "a b", "Live live,"], description_words)
-    assert got == [[], [], [], ["", "x"], ["a b"], ["Live", "live,"]]
+    got = one_column(spark, ["\t\t", "\u2003 ", None, " x", "a\u00a0b", "Live live,"], description_words)
+    assert got == [[], [], [], ["", "x"], ["a\u00a0b"], ["Live", "live,"]]
 
 
 def test_integer_tokens(spark):
