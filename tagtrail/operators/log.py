@@ -218,3 +218,38 @@ def traffic_event_coverage(
         F.sum("lines").alias("lines"),
         F.sum(F.when(F.col("covered"), F.col("lines")).otherwise(0)).alias("covered"),
     )
+
+
+def city_word(city) -> F.Column:
+    """First word of a city name (after leading ASCII whitespace), the form the city dictionary keeps."""
+    return F.regexp_extract(city, "^[ \\t\\n\\x0B\\f\\r]*([^ \\t\\n\\x0B\\f\\r]*)", 1)
+
+
+def keyword_local_events(
+    log_with_lines: DataFrame, keyword_latest: DataFrame, city_latest: DataFrame, hits: DataFrame
+) -> DataFrame:
+    """keyword, city, traffic_lines, local_events, local_visitors.
+
+    For each keyword and traffic city: distinct log lines from that city
+    carrying the keyword, and how many of the keyword's found events (with
+    their declared visitors) take place in a city of that name. Event cities
+    are compared by their first word, as the dictionary shortens city names.
+    Both sides are aggregated before they meet, so the join is small.
+    """
+    counts = distinct_line_counts(log_with_lines, ["city_id", "tags_id"])
+    named = counts.join(city_latest, "city_id", "inner").drop("city_id")
+    traffic = keyword_mentions(named, keyword_latest, ["city"]).withColumnRenamed("lines", "traffic_lines")
+    local = hits.select("keyword", "attending_count", city_word(F.col("city")).alias("city")).groupBy(
+        "keyword", "city"
+    ).agg(
+        F.count("*").alias("local_events"),
+        F.sum(F.coalesce(F.col("attending_count"), F.lit(0).cast("bigint"))).alias("local_visitors"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return traffic.join(local, ["keyword", "city"], "left").select(
+        "keyword",
+        "city",
+        "traffic_lines",
+        F.coalesce("local_events", zero).alias("local_events"),
+        F.coalesce("local_visitors", zero).alias("local_visitors"),
+    )

@@ -385,3 +385,10 @@ def keyword_event_relevance_model(spark: SparkSession, folder: str) -> DataFrame
     """Events likely to match log keywords that were never searched, scored by a model of recorded searches."""
     inp = Inputs(spark, folder)
     return models.score_unsearched_keywords(inp.found_events, inp.tables.event_catalogue, inp.keywords)
+
+
+def keyword_local_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Per keyword and traffic city: the traffic, and the keyword's found events held in that city."""
+    inp = Inputs(spark, folder)
+    hits = inp.hits_with(["attending_count"])
+    return log.keyword_local_events(inp.log_with_lines, inp.keyword_latest, inp.city_latest, hits)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -69,3 +70,23 @@ def test_sort_positions_are_a_permutation(spark, folder):
     assert ranks == list(range(1, len(ranks) + 1))
     ranking = sorted(r.rank for r in jobs.keyword_visitor_ranking(spark, folder).collect())
     assert ranking == list(range(1, len(ranking) + 1))
+
+
+def test_keyword_local_events_by_brute_force(spark, folder):
+    enriched = jobs.enriched_log(spark, folder).collect()
+    lines = {(r.source_file, r.line_no): r for r in Inputs(spark, folder).log_with_lines.collect()}
+    traffic = defaultdict(set)
+    for r in enriched:
+        if r.city is None or r.keywords is None:
+            continue
+        text = lines[(r.source_file, r.line_no)].line
+        for k in r.keywords:
+            traffic[(k, r.city)].add(text)
+    local = defaultdict(lambda: [0, 0])
+    for h in jobs.hits_from_pages(spark, folder).collect():
+        key = (h.keyword, re.match(r"[ \t\n\x0b\f\r]*([^ \t\n\x0b\f\r]*)", h.city).group(1))
+        local[key][0] += 1
+        local[key][1] += h.attending_count or 0
+    expected = {key: (len(texts), *local.get(key, [0, 0])) for key, texts in traffic.items()}
+    got = {(r.keyword, r.city): (r.traffic_lines, r.local_events, r.local_visitors) for r in jobs.keyword_local_events(spark, folder).collect()}
+    assert got == expected
