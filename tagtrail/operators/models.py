@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from tagtrail.functions.text import search_terms
 from tagtrail.operators.events import event_city
 
-HASHED_WORDS = 1 << 16
+# Hashed word features of the visitor model.
+HASHED_WORDS = 1 << 14
 
 
 def holdout(df: DataFrame, key: str, percent: int = 20) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +43,8 @@ def visitor_features(catalogue: DataFrame) -> DataFrame:
     return catalogue.select(
         "event_id",
         F.concat_ws(" ", F.col("name"), F.col("description")).alias("text"),
-        event_city(F.col("place.location.city")).alias("city_key"),
+        # Prefixed: the one-hot encoder rejects an empty category name, and '' is a valid city.
+        F.concat(F.lit("city:"), event_city(F.col("place.location.city"))).alias("city_key"),
         F.coalesce(F.month(start), F.lit(0)).cast("double").alias("month"),
         F.coalesce(F.dayofweek(start), F.lit(0)).cast("double").alias("weekday"),
         F.coalesce(F.hour(start), F.lit(-1)).cast("double").alias("hour"),
@@ -51,7 +53,8 @@ def visitor_features(catalogue: DataFrame) -> DataFrame:
     )
 
 
-def visitor_pipeline(num_features: int = HASHED_WORDS) -> Pipeline:
+def visitor_feature_pipeline(num_features: int = HASHED_WORDS) -> Pipeline:
+    """Words hashed, city one-hot encoded, all assembled into ``features``."""
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}\\p{Nd}]+", toLowercase=True),
@@ -61,25 +64,33 @@ def visitor_pipeline(num_features: int = HASHED_WORDS) -> Pipeline:
             VectorAssembler(
                 inputCols=["tf", "city_vec", "month", "weekday", "hour", "no_start"], outputCol="features"
             ),
-            LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0, maxIter=30),
         ]
     )
 
 
 def tuned_visitor_model(train: DataFrame, num_features: int = HASHED_WORDS) -> PipelineModel:
-    """Fit the pipeline, choosing the ridge strength on a validation split.
+    """Fit the features once, then choose the ridge strength on a validation split.
 
-    With no signal in the features the strongest penalty wins and the model
-    falls back to about the mean log count.
+    The featurized rows are persisted for the search, so the text is
+    tokenized once however many settings are tried. With no signal in the
+    features the strongest penalty wins and the model falls back to about
+    the mean log count.
     """
-    pipeline = visitor_pipeline(num_features)
-    regression = pipeline.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(regression.regParam, [0.1, 1.0, 10.0, 100.0]).build()
-    evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
-    search = TrainValidationSplit(
-        estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.8, seed=17
-    )
-    return search.fit(train).bestModel
+    features = visitor_feature_pipeline(num_features).fit(train)
+    prepared = features.transform(train).select("features", "label").persist()
+    try:
+        regression = LinearRegression(
+            featuresCol="features", labelCol="label", elasticNetParam=0.0, solver="l-bfgs", maxIter=20
+        )
+        grid = ParamGridBuilder().addGrid(regression.regParam, [0.1, 1.0, 10.0, 100.0]).build()
+        evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
+        search = TrainValidationSplit(
+            estimator=regression, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.8, seed=17
+        )
+        best = search.fit(prepared).bestModel
+    finally:
+        prepared.unpersist()
+    return PipelineModel(stages=[*features.stages, best])
 
 
 def fit_visitor_model(catalogue: DataFrame, num_features: int = HASHED_WORDS) -> PipelineModel:
