@@ -34,9 +34,17 @@ class TableFolder:
             self.spark.readStream.schema(TABLE_SCHEMAS[name])
             .option("maxFilesPerTrigger", files_per_batch)
         )
+        if self._is_folder(self.path(name)):
+            return reader.parquet(self.path(name))
         # A file source watches folders; a single file is selected by name.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.folder)
 
+    def _is_folder(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
     @property
     def log_lines(self) -> DataFrame:
         return self.read("bid_log_lines")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import glob
+import os
+import shutil
+
 from pyspark.sql import functions as F
 
 from tagtrail.config import materialize
@@ -10,6 +14,7 @@ from tagtrail.plans import incremental, reports
 from tagtrail.plans.inputs import Inputs
 from tagtrail.plans.versioned import VersionedTable
 from tagtrail.sources.schemas import TABLE_SCHEMAS, TEXT_LINES
+from tagtrail.sources.tables import TableFolder
 from tagtrail.streaming import jobs as stream
 
 import golden
@@ -91,3 +96,22 @@ def test_hits_upsert_newest_fetch_wins_and_repeats_change_nothing(spark, tmp_pat
     incremental.upsert_hits(spark, pages, keywords, root)
     stored = {(r.keyword, r.event_id): r.attending_count for r in incremental.hits_table(spark, root).read().collect()}
     assert stored == {("food", "e1"): 99, ("jazz", "e1"): 10, ("jazz", "e2"): 5, ("run", "e3"): 2}
+
+
+def test_streams_read_tables_stored_as_folders_or_files(spark, tmp_path):
+    folder = golden.write_tables(spark, str(tmp_path / "tables"))
+    as_folder = TableFolder(spark, folder).stream("bid_log_lines")
+    single = str(tmp_path / "single")
+    spark.read.parquet(f"{folder}/bid_log_lines.parquet").coalesce(1).write.parquet(str(tmp_path / "tmpwrite"))
+    part = glob.glob(str(tmp_path / "tmpwrite" / "*.parquet"))[0]
+    os.makedirs(single)
+    shutil.copy(part, f"{single}/bid_log_lines.parquet")
+    as_file = TableFolder(spark, single).stream("bid_log_lines")
+    counts = []
+    for i, stream_df in enumerate((as_folder, as_file)):
+        q = stream_df.writeStream.format("memory").queryName(f"lines_{i}").option(
+            "checkpointLocation", str(tmp_path / f"cp{i}")
+        ).trigger(availableNow=True).start()
+        q.awaitTermination()
+        counts.append(spark.table(f"lines_{i}").count())
+    assert counts == [len(golden.LOG_LINES), len(golden.LOG_LINES)]
