@@ -80,7 +80,7 @@ def tuned_visitor_model(train: DataFrame, num_features: int = HASHED_WORDS) -> P
     prepared = features.transform(train).select("features", "label").persist()
     try:
         regression = LinearRegression(
-            featuresCol="features", labelCol="label", elasticNetParam=0.0, solver="l-bfgs", maxIter=20
+            featuresCol="features", labelCol="label", elasticNetParam=0.0, solver="l-bfgs", maxIter=10
         )
         grid = ParamGridBuilder().addGrid(regression.regParam, [0.1, 1.0, 10.0, 100.0]).build()
         evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")

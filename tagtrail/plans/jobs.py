@@ -392,3 +392,14 @@ def keyword_local_events(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     hits = inp.hits_with(["attending_count"])
     return log.keyword_local_events(inp.log_with_lines, inp.keyword_latest, inp.city_latest, hits)
+
+
+def visitor_count_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error of the visitor model (RMSE of log counts) beside predicting the mean."""
+    return models.evaluate_visitor_model(Inputs(spark, folder).tables.event_catalogue)
+
+
+def keyword_event_relevance_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out area under the ROC curve of the relevance model, splitting by searched keyword."""
+    inp = Inputs(spark, folder)
+    return models.evaluate_relevance_model(inp.found_events, inp.tables.event_catalogue)
