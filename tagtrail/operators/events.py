@@ -67,20 +67,42 @@ def hits_from_pages(found: DataFrame, keywords: DataFrame, pattern: str = "yyyy-
 def search_events(keywords: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Catalogue events whose name and description hold every term of a keyword.
 
-    Planned as an equi-join on terms, never as a scan of keywords against
-    events: each side is exploded to distinct (key, term) rows, joined on
-    the term, and a (keyword, event) pair matches when it shares as many
-    terms as the keyword has. A keyword without terms matches nothing.
+    Planned like an inverted-index intersection, never as a scan of keywords
+    against events and never as every (keyword, event) pair sharing some
+    term, which a common term would blow up:
+
+    1. each event is exploded to its distinct (event_id, term) rows and each
+       term's event count is aggregated;
+    2. each keyword keeps its rarest term; a keyword with a term no event
+       holds is dropped, as is a keyword without terms;
+    3. candidates are the events holding that rarest term (equi-join on term);
+    4. each candidate's keyword terms are checked against the event's terms
+       with an equi-join on (event_id, term), and the pair matches when all
+       of them are found.
+
     Columns: keyword, event_id, name, description, attending_count, start_time, city.
     """
     keyword_terms = keywords.select("keyword", F.explode(search_terms(F.col("keyword"))).alias("term"))
-    needed = keyword_terms.groupBy("keyword").agg(F.count("*").alias("needed"))
     text = F.concat_ws(" ", F.col("name"), F.col("description"))
     event_terms = catalogue.select("event_id", F.explode(search_terms(text)).alias("term"))
-    shared = event_terms.join(keyword_terms, "term").groupBy("keyword", "event_id").agg(
-        F.count("*").alias("shared")
+    frequency = event_terms.groupBy("term").agg(F.count("*").alias("events"))
+    rarest = (
+        keyword_terms.join(frequency, "term", "left")
+        .groupBy("keyword")
+        .agg(
+            F.count("*").alias("terms"),
+            F.count("events").alias("held"),
+            F.min_by("term", F.struct("events", "term")).alias("term"),
+        )
+        .where(F.col("held") == F.col("terms"))
+        .select("keyword", "term")
     )
-    matches = shared.join(needed, "keyword").where(F.col("shared") == F.col("needed"))
+    candidates = rarest.join(event_terms, "term").select("keyword", "event_id")
+    checks = candidates.select(
+        "keyword", "event_id", F.explode(search_terms(F.col("keyword"))).alias("term")
+    ).join(event_terms, ["event_id", "term"], "left_semi")
+    found = checks.groupBy("keyword", "event_id").agg(F.count("*").alias("found"))
+    matches = found.where(F.col("found") == F.size(search_terms(F.col("keyword"))))
     return matches.select("keyword", "event_id").join(catalogue_events(catalogue), "event_id").select(
         "keyword", "event_id", *HIT_FIELDS, "city"
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -53,6 +54,37 @@ def test_search_needs_every_term(spark):
     assert got == {("hip-hop", "1"), ("hip-hop", "4"), ("Hip", "1"), ("Hip", "2"), ("Hip", "4")}
 
 
+def test_search_equals_brute_force_with_a_term_every_event_holds(spark):
+    # Made-up events: every one holds "the", so joining on any shared term
+    # would pair each keyword holding "the" with every event.
+    rng = random.Random(11)
+    vocab = ["jazz", "Rock", "café", "open", "air", "night", "42", "x1"]
+    ts = dt.datetime(2016, 1, 1)
+    rows = []
+    for i in range(80):
+        words = ["the", *rng.sample(vocab, rng.randint(0, 4))]
+        cut = rng.randint(0, len(words))
+        name = " ".join(words[:cut]) if cut or rng.random() < 0.5 else None
+        description = "-".join(words[cut:]) if rng.random() < 0.8 else None
+        rows.append((str(i), name, description, 1, ts, None, ts))
+    catalogue = spark.createDataFrame(rows, EVENT_CATALOGUE)
+    keywords = ["the", "The jazz", "the the", "jazz-air night", "CAFÉ", "absent", "the absent", "", "--", "42 x1 Rock"]
+    found = events.search_events(spark.createDataFrame([(k,) for k in keywords], "keyword string"), catalogue)
+
+    def terms(text):
+        return {t.lower() for t in re.findall(r"[^\W_]+", text or "")}
+
+    expected = {
+        (k, event_id)
+        for k in keywords
+        for event_id, name, description, *_ in rows
+        if terms(k) and terms(k) <= terms(name) | terms(description)
+    }
+    got = [(r.keyword, r.event_id) for r in found.collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == expected
+
+
 def test_rank_all_matches_a_single_sort(spark):
     rng = random.Random(7)
     rows = [(f"id{i}", rng.choice(["a", None, "b"]), rng.randint(1, 20)) for i in range(3000)]
