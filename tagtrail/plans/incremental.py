@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagtrail.config import materialize
 from tagtrail.operators import events, log
 from tagtrail.plans.versioned import VersionedTable
 from tagtrail.sources.pages import read_event_pages
@@ -85,9 +86,20 @@ def merge_arrival_day(
     written before the day is recorded; a stop between the two reruns the
     day, which the set union absorbs.
     """
+    return merge_parsed_day(spark, log.parse_log_lines(day_lines), keyword_latest, city_latest, root, arrival_day)
+
+
+def merge_parsed_day(
+    spark: SparkSession,
+    day_log: DataFrame,
+    keyword_latest: DataFrame,
+    city_latest: DataFrame,
+    root: str,
+    arrival_day: str,
+) -> DataFrame:
+    """:func:`merge_arrival_day` for parsed rows carrying at least day, city_id and tags_id."""
     table = VersionedTable(spark, f"{root}/table", DAY_CITY_KEYWORDS)
-    parsed = log.parse_log_lines(day_lines)
-    new = log.keywords_by_day_city(parsed, keyword_latest, city_latest)
+    new = log.keywords_by_day_city(day_log, keyword_latest, city_latest)
     written = table.write(merge_day_city_keywords(table.read(), new))
     spark.createDataFrame([(arrival_day,)], DONE_DAYS).write.mode("overwrite").parquet(
         f"{root}/done/arrival_day={arrival_day}"
@@ -119,13 +131,23 @@ def merge_arrival_days(
     ``days`` defaults to all arrival days found in the log, oldest first (a
     short list: one entry per day of files). A restart skips the days already
     recorded and resumes at the first unfinished one.
+
+    The log is scanned and parsed once for all pending days: their distinct
+    (arrival day, day, city_id, tags_id) combinations are written to the
+    checkpoint folder, and each day's merge reads its slice of that small
+    table, so a backfill of many days does not rescan the log per day.
     """
     arrival = log.arrival_day(F.col("source_file"))
     if days is None:
         days = sorted(r[0] for r in log_lines.select(arrival.alias("d")).distinct().collect() if r[0] is not None)
     finished = done_days(spark, root)
-    for day in days:
-        if day in finished:
-            continue
-        merge_arrival_day(spark, log_lines.where(arrival == day), keyword_latest, city_latest, root, day)
+    pending = [day for day in days if day not in finished]
+    if pending:
+        parsed = log.parse_log_lines(log_lines.where(arrival.isin(pending)))
+        combos = materialize(
+            parsed.select(arrival.alias("arrival_day"), "day", "city_id", "tags_id").distinct()
+        )
+        for day in pending:
+            day_log = combos.where(F.col("arrival_day") == day)
+            merge_parsed_day(spark, day_log, keyword_latest, city_latest, root, day)
     return VersionedTable(spark, f"{root}/table", DAY_CITY_KEYWORDS).read()
