@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # The field separators of log and dictionary lines: space, tab, line feed,
 # vertical tab, form feed and carriage return.
+ASCII_SPACE_CHARS = " \t\n\x0b\f\r"
 ASCII_SPACE = "[ \\t\\n\\x0B\\f\\r]"
 
 # A search term is a maximal run of Unicode letters and decimal digits.
@@ -31,9 +32,11 @@ def split_fields(text: Column) -> Column:
     """Split at runs of ASCII whitespace after dropping trailing ones.
 
     A leading run gives an empty first field, so ``" a b"`` yields
-    ``["", "a", "b"]``; an empty text yields ``[""]``.
+    ``["", "a", "b"]``; an empty text yields ``[""]``. The trailing run is
+    cut by a character trim rather than a regular expression: the log parse
+    runs it on every line.
     """
-    stripped = F.regexp_replace(text, ASCII_SPACE + "+\\z", "")
+    stripped = F.rtrim(text, F.lit(ASCII_SPACE_CHARS))
     return F.split(stripped, ASCII_SPACE + "+")
 
 
