@@ -51,7 +51,7 @@ def keyword_set(token: Column) -> Column:
 
     ``"a,,b,"`` gives ``["", "a", "b"]`` and ``","`` gives ``[]``.
     """
-    trimmed = F.regexp_replace(token, ",+\\z", "")
+    trimmed = F.rtrim(token, F.lit(","))
     pieces = F.array_sort(F.array_distinct(F.split(trimmed, ",")))
     return F.when(trimmed == "", empty_strings()).otherwise(pieces)
 
