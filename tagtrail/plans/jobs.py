@@ -34,7 +34,7 @@ def daily_city_keywords_report(spark: SparkSession, folder: str, output: str | N
 def keyword_event_report_from_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Visitors and top ten words per keyword, event day and city from recorded pages, written as a table."""
     out = output or run_folder(spark, "keyword_event_report_from_pages")
-    return write_table(reports.event_report_from_hits(Inputs(spark, folder).hits), out)
+    return write_table(reports.event_report_from_pages(Inputs(spark, folder)), out)
 
 
 def keyword_event_report_from_catalogue(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -45,12 +45,12 @@ def keyword_event_report_from_catalogue(spark: SparkSession, folder: str, output
 
 def legacy_day_pattern_event_report(spark: SparkSession, folder: str) -> DataFrame:
     """The page-based report keyed by the old day pattern (year, minute, day of month)."""
-    return reports.event_report_from_hits(Inputs(spark, folder, LEGACY_DAY_PATTERN).hits)
+    return reports.event_report_from_pages(Inputs(spark, folder, LEGACY_DAY_PATTERN))
 
 
 def keyword_event_report_map(spark: SparkSession, folder: str) -> DataFrame:
     """The page-based report with top words as a word-to-count map."""
-    return tokens.report_as_map(reports.event_report_from_hits(Inputs(spark, folder).hits))
+    return tokens.report_as_map(reports.event_report_from_pages(Inputs(spark, folder)))
 
 
 def top_attendees_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def keyword_report_text_export(spark: SparkSession, folder: str, output: str | N
 def event_report_text_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The keyword-event report written as text lines."""
     out = output or run_folder(spark, "event_report_text_export")
-    report = reports.event_report_from_hits(Inputs(spark, folder).hits)
+    report = reports.event_report_from_pages(Inputs(spark, folder))
     return write_text(event_report_lines(report), out)
 
 

@@ -28,9 +28,24 @@ def event_report_from_hits(hits: DataFrame, k: int = 10) -> DataFrame:
     return tokens.keyword_event_report(visitors, top)
 
 
+def event_report_from_pages(inp: Inputs, k: int = 10) -> DataFrame:
+    """The keyword-event report over recorded page hits.
+
+    The hits feed both the visitor sums and the word counts. They are written
+    once to the checkpoint folder, carrying only the keys, the visitor count
+    and the description, so the log and the pages are processed once.
+    """
+    return event_report_from_hits(materialize(inp.hits_with(["description", "attending_count"])), k)
+
+
 def event_report_from_search(inp: Inputs, k: int = 10) -> DataFrame:
-    """The keyword-event report over catalogue search hits; each event is tokenized once."""
-    hits = inp.search_hits
+    """The keyword-event report over catalogue search hits; each event is tokenized once.
+
+    The search runs once: its hits, without the event texts, are written to
+    the checkpoint folder and read by the visitor sums, the event filter of
+    the word counts and the merge.
+    """
+    hits = materialize(inp.search_hits.select("keyword", "event_id", "attending_count", "day", "city"))
     visitors = events.visitors_by_keyword_day_city(hits)
     counts = tokens.event_token_counts(inp.tables.event_catalogue.join(hits.select("event_id").distinct(), "event_id", "left_semi"))
     top = tokens.top_tokens(tokens.merge_event_token_counts(hits, counts), k)
