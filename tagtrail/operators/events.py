@@ -51,7 +51,8 @@ def latest_page_hits(found: DataFrame, keywords: DataFrame, fields: list[str] |
     ``found`` is the flattened search pages. Keywords match exactly and
     case-sensitively; the result keeps ``fetched_at`` and the raw ``city``.
     ``fields`` narrows the carried event fields (default: all), so a job that
-    needs no description neither reads nor shuffles it.
+    needs no description does not shuffle it (Parquet still reads each event
+    struct whole, since skipping null events needs the struct).
     """
     fields = HIT_FIELDS if fields is None else fields
     relevant = found.where(F.col("event_id").isNotNull()).join(keywords, "keyword", "left_semi")

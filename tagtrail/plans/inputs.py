@@ -63,7 +63,13 @@ class Inputs:
 
     @cached_property
     def keywords(self) -> DataFrame:
-        return log.distinct_keywords(self.log_source, self.keyword_latest)
+        """The distinct keywords the log refers to, written once to the checkpoint folder.
+
+        Many jobs use the list in more than one branch (to find hits and to
+        join against them); writing it once keeps the log to a single parse
+        per job. The list is bounded by the keyword dictionary.
+        """
+        return materialize(log.distinct_keywords(self.log_source, self.keyword_latest))
 
     @cached_property
     def found_events(self) -> DataFrame:
