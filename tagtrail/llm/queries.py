@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from tagtrail.llm.bpe import encode_decode
 from tagtrail.llm.identifiers import KINDS, find_identifiers
+from tagtrail.llm.language_model import score_texts
 from tagtrail.llm.mixing import mix_sources
+from tagtrail.llm.near_duplicates import near_duplicate_groups
 from tagtrail.llm.quality import THRESHOLD, fit_quality, score_quality
+from tagtrail.llm.repeated_text import remove_repeated_text
 from tagtrail.llm.repetition import repetition_rules
 
 
@@ -69,3 +72,21 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_tokens", F.sha2(F.col("token_ids").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under an n-gram model of six sevenths of the documents."""
+    part = id_remainder(7)
+    scored = score_texts(table(spark, folder, "documents"), part != 2)
+    return scored.select("doc_id", (part == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier text, with a digest of what is left."""
+    cut = remove_repeated_text(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicate_groups(table(spark, folder, "documents"))
