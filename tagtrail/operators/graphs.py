@@ -1,11 +1,15 @@
 """Connected components of keyword and event graphs.
 
-Edges are built as stars: every member of a group is linked to the group's
-smallest member, which connects the group with one edge per member instead
-of one per pair. Components are then found by min-label propagation with
-pointer jumping: each round a node takes the smallest label among itself and
-its neighbours, then the label of that label. Every round is checkpointed to
-the shared folder, so lineage stays short and a lost executor costs one round.
+Edges are built as stars: every member of a group is linked to the group's smallest member, which
+connects the group with one edge per member instead of one per pair. Components come from two steps in
+turn, which keep the components and only ever move edges to smaller nodes:
+
+* large star: the larger neighbours of a node link to the smallest node near it,
+* small star: the node and its smaller neighbours link to the smallest of them.
+
+They end when the edges stay the same: each node then links straight to the smallest of its component.
+The number of rounds grows with the logarithm of the longest path. Every round is checkpointed to the
+shared folder, so a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -23,34 +27,43 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
     return linked.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """``edges`` run from the larger node ``src`` to the smaller ``dst``."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smallest = both.groupBy("src").agg(F.min(F.least("src", "dst")).alias("low"))
+    moved = both.where(F.col("dst") > F.col("src")).join(smallest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = edges.join(smallest, "src").where(F.col("dst") != F.col("low")).select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.union(smallest.select("src", F.col("low").alias("dst"))).distinct()
+
+
+def _digest(edges: DataFrame) -> tuple:
+    """Count and two sums of hashes, which tell sets of edges apart."""
+    parts = [F.sum(F.xxhash64(F.lit(seed), "src", "dst").cast("decimal(38,0)")) for seed in (1, 2)]
+    return tuple(edges.agg(F.count("*"), *parts).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component, component_size``: each node with the smallest node of its component.
 
-    ``nodes`` has a column ``node``; ``edges`` has ``src, dst`` (either direction).
+    ``nodes`` has a column ``node``; ``edges`` has ``src, dst`` (either direction). Null nodes are left out.
     """
-    both = materialize(
-        edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    edges = edges.where(F.col("src") != F.col("dst")).select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    edges = materialize(edges.distinct())
+    before, now = None, _digest(edges)
+    while now != before:
+        edges = materialize(_small_star(_large_star(edges)))
+        before, now = now, _digest(edges)
+    distinct = nodes.select("node").where(F.col("node").isNotNull()).distinct()
+    labels = distinct.join(edges.select(F.col("src").alias("node"), "dst"), "node", "left").select(
+        "node", F.coalesce("dst", "node").alias("component")
     )
-    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        neighbour_min = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("seen")
-        )
-        spread = labels.join(neighbour_min.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("seen", "label")).alias("label")
-        )
-        jumped = spread.alias("a").join(
-            spread.alias("b"), F.col("a.label") == F.col("b.node"), "left"
-        ).select(F.col("a.node").alias("node"), F.least("a.label", F.coalesce("b.label", "a.label")).alias("label"))
-        updated = materialize(jumped)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    return labels.join(sizes, "component").select("node", "component", "component_size")
 
 
 def keyword_cooccurrence_components(used_sets: DataFrame, keywords: DataFrame) -> DataFrame:
