@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.llm.bpe import encode_decode
+from tagtrail.llm.embeddings import near_duplicate_vectors
 from tagtrail.llm.identifiers import KINDS, find_identifiers
 from tagtrail.llm.language_model import score_texts
 from tagtrail.llm.mixing import mix_sources
@@ -90,3 +91,8 @@ def document_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of near-duplicates of every vector."""
+    return near_duplicate_vectors(table(spark, folder, "embeddings"))
