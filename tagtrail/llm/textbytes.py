@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are handled in groups of about this many bytes; one longer text makes a group of its own.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 1_000_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
