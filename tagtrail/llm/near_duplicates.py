@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.config import materialize, run_folder
 from tagtrail.llm import textbytes as tb
+from tagtrail.llm.packing import packed, unpack
 from tagtrail.llm.rows import map_texts
 from tagtrail.operators.graphs import connected_components
 
@@ -76,9 +77,9 @@ def frequency_table(docs: DataFrame) -> np.ndarray:
                 hashes, _ = shingle_sets(group)
                 counts += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         if counts.any():
-            yield packed({i: counts[i * block : (i + 1) * block] for i in range(COUNTER_BLOCKS)})
+            yield blocks_of({i: counts[i * block : (i + 1) * block] for i in range(COUNTER_BLOCKS)})
 
-    def packed(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
+    def blocks_of(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"block": pa.array(list(blocks), pa.int32()), "counts": pa.array([b.tobytes() for b in blocks.values()], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +88,7 @@ def frequency_table(docs: DataFrame) -> np.ndarray:
             for number, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 sums[number] = sums.get(number, 0) + np.frombuffer(counts, dtype=np.int64)
         if sums:
-            yield packed(sums)
+            yield blocks_of(sums)
 
     parts = docs.select(F.col("text").cast("string")).mapInArrow(count, "block int, counts binary")
     sums = parts.repartition(COUNTER_BLOCKS, "block").mapInArrow(add, "block int, counts binary")
@@ -138,15 +139,18 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, root: str) -> DataFrame:
     spark = docs.sparkSession
     # Written first, so that the planner knows the true size of the id list.
     pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(f"{root}/ids")
-    wanted = docs.select("doc_id", "text").join(spark.read.parquet(f"{root}/ids"), "doc_id", "left_semi")
+    wanted = packed(docs).join(spark.read.parquet(f"{root}/ids"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
-    def run(column: pa.Array) -> Iterator[tuple[int, int, dict[str, pa.Array]]]:
-        for group in tb.groups(column):
-            hashes, text = shingle_sets(group)
-            stops = np.append(0, np.cumsum(np.bincount(text, minlength=group.size)))
-            yield group.first, group.first + group.size, {"shingles": pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(hashes.astype(np.uint32).view(np.int32)))}
-
-    map_texts(wanted, "text", run, "shingles array<int>").dropDuplicates(["doc_id"]).write.parquet(f"{root}/sets")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array([unpack(p).decode("utf-8", "replace") for p in batch.column(1)], pa.large_string())
+            for group in tb.groups(texts):
+                hashes, text = shingle_sets(group)
+                stops = np.append(0, np.cumsum(np.bincount(text, minlength=group.size)))
+                shingles = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(hashes.astype(np.uint32).view(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(group.first, group.size), shingles], names=["doc_id", "shingles"])
+
+    wanted.mapInArrow(run, "doc_id long, shingles array<int>").write.parquet(f"{root}/sets")
     sets = spark.read.parquet(f"{root}/sets")
     both = (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
@@ -161,21 +165,30 @@ def _sizes_fit(n: str, m: str):
     return (OF * F.col(n) >= SHARED * F.col(m)) & (OF * F.col(m) >= SHARED * F.col(n))
 
 
+def _index_lists(entries: DataFrame) -> DataFrame:
+    """List entries that are not alone in their list, with the first set of the list and the one before."""
+    in_order = Window.partitionBy("shingle").orderBy("doc_id")
+    lists = entries.select(
+        "*", F.first("doc_id").over(in_order).alias("head"), F.first("n").over(in_order).alias("head_n"),
+        F.lag("doc_id").over(in_order).alias("previous"), F.lag("n").over(in_order).alias("previous_n"), F.lead("doc_id").over(in_order).alias("next"),
+    ).where(F.col("previous").isNotNull() | F.col("next").isNotNull())
+    return lists.select(
+        "doc_id", "n", "place", "shingle", F.when(_sizes_fit("n", "head_n"), F.col("head")).alias("head"),
+        F.when(_sizes_fit("n", "previous_n"), F.col("previous")).alias("previous"),
+    )
+
+
 def _likely_partners(lists: DataFrame) -> DataFrame:
     """For each set the one that it meets most often first in, or just before it in, its lists."""
-    in_order = Window.partitionBy("shingle").orderBy("doc_id")
-    row = F.struct(F.col("doc_id").alias("b"), F.col("n").alias("m"))
-    near = lists.select("doc_id", "n", F.first(row).over(in_order).alias("head"), F.lag(row).over(in_order).alias("previous"))
-    met = near.select("doc_id", "n", F.explode(F.array("head", "previous")).alias("other"))
-    met = met.select(F.col("doc_id").alias("a"), "n", "other.b", "other.m").where((F.col("b") != F.col("a")) & _sizes_fit("n", "m"))
+    met = lists.select(F.col("doc_id").alias("a"), F.explode(F.array("head", "previous")).alias("b")).where("a != b")
     times = met.groupBy("a", "b").agg(F.count("*").alias("times"))
     return times.groupBy("a").agg(F.max(F.struct("times", F.negative("b").alias("b"))).alias("best")).select("a", F.negative("best.b").alias("b"))
 
 
 def _pairs_across(lists: DataFrame) -> DataFrame:
     """Pairs of sets in different groups whose list entries allow enough shared shingles."""
-    mixed = lists.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
-    rows = lists.join(mixed, "shingle")
+    one_list = Window.partitionBy("shingle")
+    rows = lists.select("*", F.min("group").over(one_list).alias("low"), F.max("group").over(one_list).alias("high")).where("low < high")
     # Sizes fall into blocks by factors of 4/3; a set meets only its own block and the next.
     block = F.floor(F.log("n") / F.log(F.lit(OF / SHARED))).cast("int")
     left = rows.select("shingle", F.col("doc_id").alias("a"), "n", "place", F.col("group").alias("g"), F.explode(F.array(block - 1, block, block + 1)).alias("block"))
@@ -206,15 +219,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = materialize(known.select("doc_id", *same).join(classes, same).select("doc_id", "first").distinct())
     sets = known.join(classes, same).where(F.col("doc_id") == F.col("first")).dropDuplicates(["doc_id"])
     entries = sets.select("doc_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
-    in_order = Window.partitionBy("shingle").orderBy("doc_id")
-    lists = materialize(
-        entries.withColumn("alone", F.lag("doc_id").over(in_order).isNull() & F.lead("doc_id").over(in_order).isNull()).where(~F.col("alone")).drop("alone")
-    )
+    _index_lists(entries).write.parquet(f"{root}/lists")
+    lists = docs.sparkSession.read.parquet(f"{root}/lists")
 
     nodes = lists.select(F.col("doc_id").alias("node")).distinct()
     links = materialize(similar_pairs(docs, _likely_partners(lists), f"{root}/likely"))
     groups = connected_components(nodes, links.toDF("src", "dst")).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    across = materialize(_pairs_across(lists.join(groups, "doc_id")))
+    across = materialize(_pairs_across(lists.drop("head", "previous").join(groups, "doc_id")))
     more = similar_pairs(docs, across, f"{root}/across")
 
     # Rows that repeat an id with other texts belong to several classes and so link these.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def pack(texts: pa.Array) -> pa.Array:
@@ -16,3 +19,13 @@ def unpack(packed: pa.Scalar) -> bytes:
     value = packed.as_py()
     size = int.from_bytes(value[:8], "little")
     return pa.Codec("zstd").decompress(value[8:], decompressed_size=size, asbytes=True) if size else b""
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id, packed`` of ``docs`` (``doc_id, text``)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pack(batch.column(1))], names=["doc_id", "packed"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, packed binary")

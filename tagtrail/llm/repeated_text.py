@@ -26,12 +26,15 @@ from pyspark.sql import functions as F
 
 from tagtrail.config import run_folder
 from tagtrail.llm import textbytes as tb
-from tagtrail.llm.packing import pack, unpack
+from tagtrail.llm.packing import packed, unpack
 
 LENGTH = 100
 ANCHOR = 32
 
-_PLACES = "gram long, region long, doc_id long, start long, length long, repeated boolean"
+# A place holds the start, the length and whether it is known as a repeat in one number: rows of places are
+# most of what is shuffled, and fewer fields make them smaller.
+_PLACES = "gram long, region long, doc_id long, place long"
+_LENGTH_STEP, _START_STEP = 2, 1024
 
 
 def window_anchors(data: np.ndarray, sums: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -70,8 +73,8 @@ def _places(gram, region, ids, starts, lengths) -> pa.RecordBatch:
     later = _later(region, ids, starts) if len(region) else np.zeros(0, dtype=bool)
     # Known repeats need no comparison; a key of their own spreads them.
     gram = np.where(later, tb.mix(ids.astype(np.uint64) + starts.astype(np.uint64)), gram)
-    arrays = [gram.view(np.int64), region.view(np.int64), ids, starts, lengths, later]
-    return pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=["gram", "region", "doc_id", "start", "length", "repeated"])
+    arrays = [gram.view(np.int64), region.view(np.int64), ids, starts * _START_STEP + lengths * _LENGTH_STEP + later]
+    return pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=["gram", "region", "doc_id", "place"])
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +98,8 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All windows of the given regions (columns: id, packed text, starts and lengths of regions)."""
     for batch in batches:
-        for doc_id, packed, regions in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-            data = np.frombuffer(unpack(packed), dtype=np.uint8)
+        for doc_id, text, regions in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            data = np.frombuffer(unpack(text), dtype=np.uint8)
             sums = tb.prefix_sums(data)
             starts = np.unique(np.concatenate([np.arange(r["start"], r["start"] + r["length"] - LENGTH + 1) for r in regions]))
             starts = starts[starts + LENGTH <= len(data)]
@@ -104,27 +107,22 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield _places(hashes, hashes, np.full(len(starts), doc_id), starts, np.full(len(starts), LENGTH))
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pack(batch.column(1))], names=["doc_id", "packed"])
-
-    return docs.mapInArrow(run, "doc_id long, packed binary")
-
-
 def _judged(places: DataFrame) -> DataFrame:
     """``places`` with ``repeated`` settled, and ``contested``: a first region whose anchor has other regions."""
-    around = Window.partitionBy("gram")
-    place = F.struct("doc_id", "start")
-    in_order = around.orderBy("region", "doc_id", "start")
+    start = F.floor(F.col("place") / _START_STEP)
+    at = F.struct("doc_id", start.alias("start"))
+    in_order = Window.partitionBy("gram").orderBy("region", "doc_id", "place")
     everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     seen = places.select(
-        "*", F.lag("region").over(in_order).alias("_before"), F.lag(place).over(in_order).alias("_place"),
+        "*", F.lag("region").over(in_order).alias("_before"), F.lag(at).over(in_order).alias("_at"),
         (F.first("region").over(everywhere) != F.last("region").over(everywhere)).alias("_others"),
     )
-    later = (F.col("_before") == F.col("region")) & (F.col("_place") != place)
-    repeated = F.col("repeated") | F.coalesce(later, F.lit(False))
-    return seen.select("doc_id", "start", "length", repeated.alias("repeated"), (~repeated & F.col("_others")).alias("contested"))
+    later = (F.col("_before") == F.col("region")) & (F.col("_at") != at)
+    repeated = (F.col("place") % _LENGTH_STEP == 1) | F.coalesce(later, F.lit(False))
+    length = F.floor(F.col("place") % _START_STEP / _LENGTH_STEP)
+    return seen.select(
+        "doc_id", start.alias("start"), length.alias("length"), repeated.alias("repeated"), (~repeated & F.col("_others")).alias("contested")
+    )
 
 
 def _runs(spans: list[dict] | None, size: int) -> np.ndarray:
@@ -140,8 +138,8 @@ def _runs(spans: list[dict] | None, size: int) -> np.ndarray:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for packed, spans in zip(batch.column(1), batch.column(2).to_pylist()):
-            data = np.frombuffer(unpack(packed), dtype=np.uint8)
+        for text, spans in zip(batch.column(1), batch.column(2).to_pylist()):
+            data = np.frombuffer(unpack(text), dtype=np.uint8)
             gone = _runs(spans, len(data))
             rows.append((len(data), int(gone.sum()), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), data[~gone].tobytes()))
         columns = list(zip(*rows)) or [[]] * 4
@@ -167,10 +165,10 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
 
     span = F.struct("start", "length")
     contested = regions.where("contested").groupBy("doc_id").agg(F.collect_list(span).alias("regions"))
-    windows = _packed(known).join(contested, "doc_id").mapInArrow(_single_windows, _PLACES)
+    windows = packed(known).join(contested, "doc_id").mapInArrow(_single_windows, _PLACES)
     repeated = regions.where("repeated").select("doc_id", "start", "length").union(
         _judged(windows).where("repeated").select("doc_id", "start", "length")
     )
     # A document has fewer spans than bytes.
     spans = repeated.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
-    return _packed(docs).join(spans, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return packed(docs).join(spans, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
