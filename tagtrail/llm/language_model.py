@@ -10,7 +10,8 @@ follow from counts with a Dirichlet prior, so that the words after each state ad
 The model grows with the corpus, so no task holds all of it. Texts are dealt into chunks. Each chunk sends
 the distinct n-grams of its texts, with their training counts, to the shards that add these up, and gets
 back the totals that differ from its own. From these it builds the part of the automaton that its texts pass.
-N-grams travel as sorted 64-bit hashes, packed by chunk and shard.
+N-grams travel as sorted 64-bit hashes, packed by chunk and shard; there is no row for an empty pair of
+these, so rows never outnumber the n-grams themselves.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from tagtrail.llm import textbytes as tb
 from tagtrail.llm.packing import pack, unpack
 
 PRIOR = 50.0
-# Text in a chunk; a worker needs about ten times this.
-CHUNK_BYTES = 16_000_000
+# Text in a chunk; a worker needs about thirty times this.
+CHUNK_BYTES = 5_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 
 _PARTS = "n int, shard int, chunk int, grams binary, counts binary"
