@@ -171,8 +171,9 @@ def unknown_reference_lines(log: DataFrame, keyword_latest: DataFrame, city_late
 
 
 def arrival_day(source_file) -> F.Column:
-    """The arrival day of a log file: the second segment of its path (``bidlog/<day>/...``)."""
-    return F.try_element_at(F.split(source_file, "/"), F.lit(2))
+    """The arrival day of a log file: the segment after ``bidlog`` in its path, null if there is none."""
+    day = F.regexp_extract(source_file, "(?:^|/)bidlog/([^/]+)/", 1)
+    return F.when(day != "", day)
 
 
 def late_log_lines(log: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
@@ -29,6 +29,7 @@ from tagtrail.operators.events import event_city
 
 # Hashed word features of the visitor model.
 HASHED_WORDS = 1 << 14
+HASHED_CITIES = 1 << 12
 
 
 def holdout(df: DataFrame, key: str, percent: int = 20) -> tuple[DataFrame, DataFrame]:
@@ -40,14 +41,16 @@ def holdout(df: DataFrame, key: str, percent: int = 20) -> tuple[DataFrame, Data
 def visitor_features(catalogue: DataFrame) -> DataFrame:
     """event_id, text, city, start-time parts and the label log1p(attending_count)."""
     start = F.col("start_time")
+    # In UTC, whatever the session time zone.
+    seconds = F.unix_seconds(start)
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
     return catalogue.select(
         "event_id",
         F.concat_ws(" ", F.col("name"), F.col("description")).alias("text"),
-        # Prefixed: the one-hot encoder rejects an empty category name, and '' is a valid city.
-        F.concat(F.lit("city:"), event_city(F.col("place.location.city"))).alias("city_key"),
-        F.coalesce(F.month(start), F.lit(0)).cast("double").alias("month"),
-        F.coalesce(F.dayofweek(start), F.lit(0)).cast("double").alias("weekday"),
-        F.coalesce(F.hour(start), F.lit(-1)).cast("double").alias("hour"),
+        event_city(F.col("place.location.city")).alias("city_key"),
+        F.coalesce(F.month(day), F.lit(0)).cast("double").alias("month"),
+        F.coalesce(F.dayofweek(day), F.lit(0)).cast("double").alias("weekday"),
+        F.coalesce(F.pmod(F.floor(seconds / 3600), F.lit(24)), F.lit(-1)).cast("double").alias("hour"),
         F.when(start.isNull(), 1.0).otherwise(0.0).alias("no_start"),
         F.log1p(F.col("attending_count").cast("double")).alias("label"),
     )
@@ -59,8 +62,8 @@ def visitor_feature_pipeline(num_features: int = HASHED_WORDS) -> Pipeline:
         stages=[
             RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}\\p{Nd}]+", toLowercase=True),
             HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-            StringIndexer(inputCol="city_key", outputCol="city_index", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["city_index"], outputCols=["city_vec"], handleInvalid="keep"),
+            # Cities are free text and grow with the data; hashing needs no list of them.
+            FeatureHasher(inputCols=["city_key"], outputCol="city_vec", numFeatures=HASHED_CITIES),
             VectorAssembler(
                 inputCols=["tf", "city_vec", "month", "weekday", "hour", "no_start"], outputCol="features"
             ),
@@ -188,12 +191,10 @@ def evaluate_relevance_model(found: DataFrame, catalogue: DataFrame, percent: in
     return catalogue.sparkSession.createDataFrame([("area_under_roc", float(auc))], "metric string, value double")
 
 
-def score_unsearched_keywords(
-    found: DataFrame, catalogue: DataFrame, keywords: DataFrame, threshold: float = 0.5
-) -> DataFrame:
-    """keyword, event_id, score for log keywords never searched, keeping pairs scored above ``threshold``."""
+def score_unsearched_keywords(found: DataFrame, catalogue: DataFrame, keywords: DataFrame) -> DataFrame:
+    """keyword, event_id, score for every candidate event of the log keywords never searched."""
     model = relevance_pipeline().fit(labelled_pairs(found, catalogue))
     unsearched = keywords.join(found.select("keyword").distinct(), "keyword", "left_anti")
     scored = model.transform(candidate_pairs(unsearched, catalogue))
     score = F.element_at(vector_to_array(F.col("probability")), 2)
-    return scored.select("keyword", "event_id", score.alias("score")).where(F.col("score") >= threshold)
+    return scored.select("keyword", "event_id", score.alias("score"))

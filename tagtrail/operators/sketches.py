@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtrail.config import materialize
 from tagtrail.operators.ranking import top_n
 
 # log2 of the number of HLL buckets: a relative standard error near 1.6%.
@@ -104,7 +105,8 @@ def approx_top_guests(weighted: DataFrame, n: int = 20, capacity: int = 2000) ->
     """
     keys = ["attendee_id", "attendee_name"]
     schema = "attendee_id string, attendee_name string, c bigint, kind string"
-    summaries = weighted.select(*keys, "w").mapInPandas(misra_gries_summarizer(keys, capacity), schema)
+    # Counters and decrements belong together, so both come from one run of the summaries.
+    summaries = materialize(weighted.select(*keys, "w").mapInPandas(misra_gries_summarizer(keys, capacity), schema))
     decrement = summaries.where(F.col("kind") == "decrement").agg(F.sum("c")).scalar()
     merged = summaries.where(F.col("kind") == "item").groupBy(*keys).agg(F.sum("c").alias("c"))
     estimated = merged.select(*keys, (F.col("c") + decrement).alias("occurrences_estimate"))

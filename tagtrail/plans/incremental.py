@@ -37,7 +37,9 @@ DAY_CITY_KEYWORDS = T.StructType(
     ]
 )
 
-DONE_DAYS = T.StructType([T.StructField("arrival_day", T.StringType())])
+DONE_FILES = T.StructType([T.StructField("source_file", T.StringType())])
+# Files whose path names no arrival day are merged together under this name.
+NO_DAY = "none"
 
 
 def hits_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -73,42 +75,28 @@ def merge_day_city_keywords(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def merge_arrival_day(
-    spark: SparkSession,
-    day_lines: DataFrame,
-    keyword_latest: DataFrame,
-    city_latest: DataFrame,
-    root: str,
-    arrival_day: str,
+    spark: SparkSession, day_lines: DataFrame, keyword_latest: DataFrame, city_latest: DataFrame, root: str, arrival_day: str
 ) -> DataFrame:
-    """Merge the log lines of one arrival day into the stored table, then record the day as done.
+    """Merge the log lines of one arrival day into the stored table, then record their files as done.
 
-    Late lines carry an older day and land in that day's rows. The table is
-    written before the day is recorded; a stop between the two reruns the
-    day, which the set union absorbs.
+    Late lines carry an older day and land in that day's rows. The table is written before the files are
+    recorded; a stop between the two merges them again, which the set union absorbs.
     """
-    return merge_parsed_day(spark, log.parse_log_lines(day_lines), keyword_latest, city_latest, root, arrival_day)
+    combos = log.parse_log_lines(day_lines).select("day", "city_id", "tags_id").distinct()
+    return _merge_parsed(spark, combos, day_lines.select("source_file").distinct(), keyword_latest, city_latest, root, arrival_day)
 
 
-def merge_parsed_day(
-    spark: SparkSession,
-    day_log: DataFrame,
-    keyword_latest: DataFrame,
-    city_latest: DataFrame,
-    root: str,
-    arrival_day: str,
+def _merge_parsed(
+    spark: SparkSession, combos: DataFrame, files: DataFrame, keyword_latest: DataFrame, city_latest: DataFrame, root: str, arrival_day: str
 ) -> DataFrame:
-    """:func:`merge_arrival_day` for parsed rows carrying at least day, city_id and tags_id."""
     table = VersionedTable(spark, f"{root}/table", DAY_CITY_KEYWORDS)
-    new = log.keywords_by_day_city(day_log, keyword_latest, city_latest)
-    written = table.write(merge_day_city_keywords(table.read(), new))
-    spark.createDataFrame([(arrival_day,)], DONE_DAYS).write.mode("overwrite").parquet(
-        f"{root}/done/arrival_day={arrival_day}"
-    )
+    written = table.write(merge_day_city_keywords(table.read(), log.keywords_by_day_city(combos, keyword_latest, city_latest)))
+    files.write.mode("append").parquet(f"{root}/done/arrival_day={arrival_day}")
     return written
 
 
 def done_days(spark: SparkSession, root: str) -> set[str]:
-    """Arrival days already merged into the table at ``root``."""
+    """Arrival days of which files are merged into the table at ``root``."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{root}/done")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -118,6 +106,13 @@ def done_days(spark: SparkSession, root: str) -> set[str]:
     return {n.split("=", 1)[1] for n in names if n.startswith("arrival_day=")}
 
 
+def done_files(spark: SparkSession, root: str) -> DataFrame:
+    """``source_file`` of every log file merged into the table at ``root``."""
+    if not done_days(spark, root):
+        return spark.createDataFrame([], DONE_FILES)
+    return spark.read.schema(DONE_FILES).parquet(f"{root}/done/arrival_day=*")
+
+
 def merge_arrival_days(
     spark: SparkSession,
     log_lines: DataFrame,
@@ -126,28 +121,26 @@ def merge_arrival_days(
     root: str,
     days: list[str] | None = None,
 ) -> DataFrame:
-    """Merge every arrival day not yet done, in the given order; returns the stored table.
+    """Merge every log file not yet merged, one arrival day after another; returns the stored table.
 
-    ``days`` defaults to all arrival days found in the log, oldest first (a
-    short list: one entry per day of files). A restart skips the days already
-    recorded and resumes at the first unfinished one.
+    ``days`` limits the arrival days (a short list: one entry per day of files) and gives their order, oldest
+    first by default. Files that arrive for a day already merged are merged by the next run, and files
+    whose path names no day come first. A restart resumes with the files not recorded.
 
-    The log is scanned and parsed once for all pending days: their distinct
-    (arrival day, day, city_id, tags_id) combinations are written to the
-    checkpoint folder, and each day's merge reads its slice of that small
-    table, so a backfill of many days does not rescan the log per day.
+    The pending files are scanned and parsed once: their distinct (arrival day, day, city_id, tags_id)
+    combinations are written to the checkpoint folder, and each day's merge reads its slice of that small
+    table. The first and last pending path bound the scan, so that it skips older files.
     """
-    arrival = log.arrival_day(F.col("source_file"))
-    if days is None:
-        days = sorted(r[0] for r in log_lines.select(arrival.alias("d")).distinct().collect() if r[0] is not None)
-    finished = done_days(spark, root)
-    pending = [day for day in days if day not in finished]
-    if pending:
-        parsed = log.parse_log_lines(log_lines.where(arrival.isin(pending)))
-        combos = materialize(
-            parsed.select(arrival.alias("arrival_day"), "day", "city_id", "tags_id").distinct()
-        )
-        for day in pending:
-            day_log = combos.where(F.col("arrival_day") == day)
-            merge_parsed_day(spark, day_log, keyword_latest, city_latest, root, day)
+    arrival = F.coalesce(log.arrival_day(F.col("source_file")), F.lit(NO_DAY)).alias("arrival_day")
+    files = log_lines.select("source_file").distinct().join(done_files(spark, root), "source_file", "left_anti")
+    files = materialize(files.select("source_file", arrival).where(F.col("arrival_day").isin(days) if days is not None else F.lit(True)))
+    first, last = files.agg(F.min("source_file"), F.max("source_file")).first()
+    if first is not None:
+        pending = [r[0] for r in files.select("arrival_day").distinct().collect()]
+        order = sorted(pending, key=lambda d: (d != NO_DAY, d)) if days is None else [d for d in days if d in pending]
+        lines = log_lines.where(F.col("source_file").between(first, last)).join(files.select("source_file"), "source_file", "left_semi")
+        combos = materialize(log.parse_log_lines(lines).select(arrival, "day", "city_id", "tags_id").distinct())
+        for day in order:
+            in_day = F.col("arrival_day") == day
+            _merge_parsed(spark, combos.where(in_day).drop("arrival_day"), files.where(in_day).select("source_file"), keyword_latest, city_latest, root, day)
     return VersionedTable(spark, f"{root}/table", DAY_CITY_KEYWORDS).read()

@@ -21,9 +21,9 @@ class Inputs:
     themselves (see :mod:`tagtrail.plans.reports`).
     """
 
-    def __init__(self, spark: SparkSession, folder: str, day_pattern: str = "yyyy-MM-dd"):
+    def __init__(self, spark: SparkSession, folder: str, day_pattern: str = "yyyy-MM-dd", tables: TableFolder | None = None):
         self.spark = spark
-        self.tables = TableFolder(spark, folder)
+        self.tables = tables or TableFolder(spark, folder)
         self.day_pattern = day_pattern
 
     @cached_property

@@ -21,6 +21,7 @@ from tagtrail.plans.inputs import Inputs
 from tagtrail.plans.sinks import event_report_lines, keyword_report_lines, register_view, write_table, write_text
 from tagtrail.sources.pages import read_attendee_pages as flatten_attendee_pages
 from tagtrail.sources.pages import read_event_pages as flatten_event_pages
+from tagtrail.sources.tables import TextFolders
 
 # --- end-to-end reports -------------------------------------------------------
 
@@ -31,6 +32,12 @@ def daily_city_keywords_report(spark: SparkSession, folder: str, output: str | N
     return write_table(reports.keywords_by_day_city(Inputs(spark, folder)), out)
 
 
+def keywords_report_from_text_files(spark: SparkSession, log: str, keywords: str, cities: str, output: str | None = None) -> DataFrame:
+    """The distinct keywords per log day and city name, from folders of raw text files."""
+    inp = Inputs(spark, "", tables=TextFolders(spark, "", log, keywords, cities))
+    return write_table(reports.keywords_by_day_city(inp), output or run_folder(spark, "keywords_report_from_text_files"))
+
+
 def keyword_event_report_from_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Visitors and top ten words per keyword, event day and city from recorded pages, written as a table."""
     out = output or run_folder(spark, "keyword_event_report_from_pages")

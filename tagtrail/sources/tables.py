@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tagtrail.sources.schemas import TABLE_SCHEMAS, TEXT_LINES
 
@@ -76,7 +77,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     ``line_no`` orders the lines of a file (it grows along the file, also when
     the file is read in several splits) but is not a 1-based count.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("recursiveFileLookup", True).text(path).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("seq"),
@@ -89,7 +90,36 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_json_pages(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Exported search (``kind='event'``) or guest-list (``kind='attendee'``) pages in JSON lines."""
+def _json_lines(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """``line, page``: each text line and its page, null where the line is not valid JSON of that kind."""
     schema = TABLE_SCHEMAS[{"event": "event_pages", "attendee": "attendee_pages"}[kind]]
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    marked = StructType([*schema.fields, StructField("_malformed", StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
+    page = F.from_json("value", marked, options)
+    return spark.read.text(path).where(F.trim("value") != "").select(
+        F.col("value").alias("line"), F.when(page["_malformed"].isNull(), page).alias("page")
+    )
+
+
+def read_json_pages(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Exported search (``kind='event'``) or guest-list (``kind='attendee'``) pages in JSON lines.
+
+    Lines that hold no valid page are left to :func:`malformed_json_pages`.
+    """
+    return _json_lines(spark, path, kind).where(F.col("page").isNotNull()).select("page.*").drop("_malformed")
+
+
+def malformed_json_pages(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """``line``: the text of every line that :func:`read_json_pages` sets aside."""
+    return _json_lines(spark, path, kind).where(F.col("page").isNull()).select("line")
+
+
+class TextFolders(TableFolder):
+    """The log and the dictionaries as folders of text files, everything else as tables of ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str, log: str, keywords: str, cities: str):
+        super().__init__(spark, folder)
+        self.text_paths = {"bid_log_lines": log, "keyword_dict_lines": keywords, "city_dict_lines": cities}
+
+    def read(self, name: str) -> DataFrame:
+        return read_text_lines(self.spark, self.text_paths[name]) if name in self.text_paths else super().read(name)

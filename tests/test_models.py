@@ -54,4 +54,4 @@ def test_relevance_model_learns_the_service_rule(spark):
     scored = models.score_unsearched_keywords(searched, catalogue, keywords)
     assert {r.keyword for r in scored.collect()} == {"alpha"}
     named = {r.event_id for r in catalogue.where(F.col("name").contains("alpha")).collect()}
-    assert {r.event_id for r in scored.collect()} == named
+    assert {r.event_id for r in scored.where("score >= 0.5").collect()} == named
