@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.config import materialize
-from tagtrail.operators.graphs import connected_components
+from tagtrail.operators.graphs import component_labels
 
 MIN_COSINE = 0.95
 # Chance to miss a pair at the threshold, split between cells and windows.
@@ -160,7 +160,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> Da
 
     found = materialize(paired.groupBy(*cell, "block", "other_block").applyInArrow(links, "vec_id long, links long, near long"))
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
-    groups = connected_components(found.select(F.col("vec_id").alias("node")), found.select(F.col("vec_id").alias("src"), F.col("near").alias("dst")))
+    groups = component_labels(found.select(F.col("vec_id").alias("node")), found.select(F.col("vec_id").alias("src"), F.col("near").alias("dst")))
     linked = counts.join(groups.select(F.col("node").alias("vec_id"), "component"), "vec_id")
     component = F.coalesce("component", "vec_id")
     return vectors.select("vec_id").join(linked, "vec_id", "left").select(

@@ -29,7 +29,7 @@ from tagtrail.config import materialize, run_folder
 from tagtrail.llm import textbytes as tb
 from tagtrail.llm.packing import packed, unpack
 from tagtrail.llm.rows import map_texts
-from tagtrail.operators.graphs import connected_components
+from tagtrail.operators.graphs import component_labels
 
 SHINGLE_WORDS = 5
 # The threshold as a fraction, so that comparisons stay in whole numbers.
@@ -224,13 +224,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     nodes = lists.select(F.col("doc_id").alias("node")).distinct()
     links = materialize(similar_pairs(docs, _likely_partners(lists), f"{root}/likely"))
-    groups = connected_components(nodes, links.toDF("src", "dst")).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    groups = component_labels(nodes, links.toDF("src", "dst")).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     across = materialize(_pairs_across(lists.drop("head", "previous").join(groups, "doc_id")))
     more = similar_pairs(docs, across, f"{root}/across")
 
     # Rows that repeat an id with other texts belong to several classes and so link these.
     edges = links.union(more).union(members.select("doc_id", "first").where(F.col("doc_id") != F.col("first"))).toDF("src", "dst")
-    whole = connected_components(members.select(F.col("doc_id").alias("node")), edges).select(F.col("node").alias("doc_id"), "component")
+    whole = component_labels(members.select(F.col("doc_id").alias("node")), edges).select(F.col("node").alias("doc_id"), "component")
     return signed.select("doc_id", "n_shingles").join(whole, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
