@@ -47,8 +47,8 @@ def _digest(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), *parts).first())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``node, component, component_size``: each node with the smallest node of its component.
+def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, component``: each node with the smallest node of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src, dst`` (either direction). Null nodes are left out.
     """
@@ -59,9 +59,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges = materialize(_small_star(_large_star(edges)))
         before, now = now, _digest(edges)
     distinct = nodes.select("node").where(F.col("node").isNotNull()).distinct()
-    labels = distinct.join(edges.select(F.col("src").alias("node"), "dst"), "node", "left").select(
+    return distinct.join(edges.select(F.col("src").alias("node"), "dst"), "node", "left").select(
         "node", F.coalesce("dst", "node").alias("component")
     )
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """:func:`component_labels` with ``component_size``, the number of nodes in the component."""
+    labels = component_labels(nodes, edges)
     sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
     return labels.join(sizes, "component").select("node", "component", "component_size")
 
