@@ -8,8 +8,9 @@ induced sorting, only a sample of suffixes is sorted, and the rest follows from
    equal anchors at the same offset. An anchor serves a run of windows, together its region (on average
    one anchor for 35 bytes).
 2. Spark sorts the anchors, spilling to disk as needed. Of equal regions, all but the first are repeats.
-3. Where regions differ around the same anchor, equal windows may hide at their edges. For the first
-   occurrence of each such region the single windows are sorted in the same way.
+3. Where regions differ around the same anchor, equal windows may hide at their edges. Such a window reaches
+   at least 34 bytes beyond the anchor on one side, so only regions that also agree there come into question.
+   For the first occurrence of each of these, the single windows are sorted in the same way.
 
 Strings are compared by 64-bit hashes. Of regions that recur within one group of texts, only the earliest
 is compared with other groups, so a passage that a third of all documents share stays small.
@@ -30,10 +31,13 @@ from tagtrail.llm.packing import packed, unpack
 
 LENGTH = 100
 ANCHOR = 32
+# Every window reaches this far beyond its anchor on the left or on the right.
+REACH = (LENGTH - ANCHOR) // 2
 
 # A place holds the start, the length and whether it is known as a repeat in one number: rows of places are
 # most of what is shuffled, and fewer fields make them smaller.
 _PLACES = "gram long, region long, doc_id long, place long"
+_WINDOWS = "gram long, doc_id long, place long"
 _LENGTH_STEP, _START_STEP = 2, 1024
 
 
@@ -69,12 +73,28 @@ def _later(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return later
 
 
-def _places(gram, region, ids, starts, lengths) -> pa.RecordBatch:
+def _places(gram, region, ids, starts, lengths) -> dict[str, np.ndarray]:
     later = _later(region, ids, starts) if len(region) else np.zeros(0, dtype=bool)
     # Known repeats need no comparison; a key of their own spreads them.
     gram = np.where(later, tb.mix(ids.astype(np.uint64) + starts.astype(np.uint64)), gram)
-    arrays = [gram.view(np.int64), region.view(np.int64), ids, starts * _START_STEP + lengths * _LENGTH_STEP + later]
-    return pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=["gram", "region", "doc_id", "place"])
+    return {"gram": gram.view(np.int64), "doc_id": ids, "place": starts * _START_STEP + lengths * _LENGTH_STEP + later}
+
+
+def _region_keys(sums: np.ndarray, first: np.ndarray, end: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of regions; the two upper bytes stand for the bytes left and right of the anchor.
+
+    Each of these covers the anchor and REACH bytes beside it, and is 0 if no window of the region has them.
+    """
+
+    def side(inside: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        value = np.zeros(len(at), dtype=np.uint64)
+        value[inside] = tb.span_hashes(sums, start[inside], stop[inside]) % np.uint64(255) + np.uint64(1)
+        return value
+
+    left = side(at - first >= REACH, at - REACH, at + ANCHOR)
+    right = side(at - (end - LENGTH) <= REACH, at, at + ANCHOR + REACH)
+    whole = tb.span_hashes(sums, first, end) & np.uint64((1 << 48) - 1)
+    return left << np.uint64(56) | right << np.uint64(48) | whole
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,10 +109,10 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             opens = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])))
             closes = np.append(opens[1:], len(starts)) - 1
             first, end, at = starts[opens], starts[closes] + LENGTH, anchors[opens]
-            yield _places(
-                tb.span_hashes(sums, at, at + ANCHOR), tb.span_hashes(sums, first, end),
-                all_ids[group.first + text[opens]], first - group.offsets[text[opens]], end - first,
-            )
+            region = _region_keys(sums, first, end, at)
+            ids, places = all_ids[group.first + text[opens]], first - group.offsets[text[opens]]
+            rows = _places(tb.span_hashes(sums, at, at + ANCHOR), region, ids, places, end - first)
+            yield pa.RecordBatch.from_pydict({"gram": rows.pop("gram"), "region": region.view(np.int64), **rows})
 
 
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,25 +124,38 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             starts = np.unique(np.concatenate([np.arange(r["start"], r["start"] + r["length"] - LENGTH + 1) for r in regions]))
             starts = starts[starts + LENGTH <= len(data)]
             hashes = tb.span_hashes(sums, starts, starts + LENGTH)
-            yield _places(hashes, hashes, np.full(len(starts), doc_id), starts, np.full(len(starts), LENGTH))
-
-
-def _judged(places: DataFrame) -> DataFrame:
-    """``places`` with ``repeated`` settled, and ``contested``: a first region whose anchor has other regions."""
-    start = F.floor(F.col("place") / _START_STEP)
-    at = F.struct("doc_id", start.alias("start"))
-    in_order = Window.partitionBy("gram").orderBy("region", "doc_id", "place")
-    everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    seen = places.select(
-        "*", F.lag("region").over(in_order).alias("_before"), F.lag(at).over(in_order).alias("_at"),
-        (F.first("region").over(everywhere) != F.last("region").over(everywhere)).alias("_others"),
-    )
-    later = (F.col("_before") == F.col("region")) & (F.col("_at") != at)
-    repeated = (F.col("place") % _LENGTH_STEP == 1) | F.coalesce(later, F.lit(False))
-    length = F.floor(F.col("place") % _START_STEP / _LENGTH_STEP)
-    return seen.select(
-        "doc_id", start.alias("start"), length.alias("length"), repeated.alias("repeated"), (~repeated & F.col("_others")).alias("contested")
-    )
+            yield pa.RecordBatch.from_pydict(_places(hashes, hashes, np.full(len(starts), doc_id), starts, np.full(len(starts), LENGTH)))
+
+
+def _span() -> list[F.Column]:
+    start, length = F.floor(F.col("place") / _START_STEP), F.floor(F.col("place") % _START_STEP / _LENGTH_STEP)
+    return [F.col("doc_id"), start.alias("start"), length.alias("length")]
+
+
+def _comes_later(*keys: str) -> F.Column:
+    """Whether a place is a known repeat or follows another one with the same keys."""
+    at = F.struct(*_span()[:2])
+    before = F.lag(at).over(Window.partitionBy(*keys).orderBy("doc_id", "place"))
+    return (F.col("place") % _LENGTH_STEP == 1) | F.coalesce(before != at, F.lit(False))
+
+
+def _judged_regions(places: DataFrame) -> DataFrame:
+    """Regions that are ``repeated``, or ``contested``: the first of their kind, but others may share windows."""
+
+    def others(side: str) -> F.Column:
+        same_side = Window.partitionBy("gram", side)
+        return (F.col(side) != 0) & (F.min("region").over(same_side) != F.max("region").over(same_side))
+
+    sides = places.repartition("gram").withColumns({
+        "left": F.shiftrightunsigned("region", 56), "right": F.shiftrightunsigned("region", 48).bitwiseAND(F.lit(255)),
+    })
+    seen = sides.withColumn("others", others("right")).withColumn("others", F.col("others") | others("left"))
+    judged = seen.withColumn("repeated", _comes_later("gram", "left", "region"))
+    return judged.where("repeated or others").select(*_span(), "repeated", (~F.col("repeated")).alias("contested"))
+
+
+def _repeated_windows(places: DataFrame) -> DataFrame:
+    return places.withColumn("repeated", _comes_later("gram")).where("repeated").select(*_span())
 
 
 def _runs(spans: list[dict] | None, size: int) -> np.ndarray:
@@ -159,16 +192,13 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     root = run_folder(spark, "repeated_text")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     known = docs.where(F.col("doc_id").isNotNull())
-    judged = _judged(known.mapInArrow(_anchors, _PLACES)).where("repeated or contested")
-    judged.write.parquet(f"{root}/regions")
+    _judged_regions(known.mapInArrow(_anchors, _PLACES)).write.parquet(f"{root}/regions")
     regions = spark.read.parquet(f"{root}/regions")
 
     span = F.struct("start", "length")
     contested = regions.where("contested").groupBy("doc_id").agg(F.collect_list(span).alias("regions"))
-    windows = packed(known).join(contested, "doc_id").mapInArrow(_single_windows, _PLACES)
-    repeated = regions.where("repeated").select("doc_id", "start", "length").union(
-        _judged(windows).where("repeated").select("doc_id", "start", "length")
-    )
+    windows = packed(known).join(contested, "doc_id").mapInArrow(_single_windows, _WINDOWS)
+    repeated = regions.where("repeated").select("doc_id", "start", "length").union(_repeated_windows(windows))
     # A document has fewer spans than bytes.
     spans = repeated.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
     return packed(docs).join(spans, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

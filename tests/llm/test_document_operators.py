@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -89,6 +90,27 @@ def test_repeated_text_equals_a_search_of_every_string(odd_docs, odd_texts, no_d
     assert remove_repeated_text(no_docs).count() == 0
 
 
+def test_passages_barely_long_enough_are_found_wherever_they_lie(spark):
+    """Made-up letters: passages of 90 to 130 bytes, cut from one text and set between other letters."""
+    pick = random.Random(11)
+    letters = lambda n: "".join(pick.choice("abcdefgh") for _ in range(n))
+    source = letters(3000)
+    texts = [source]
+    for _ in range(300):
+        start, length = pick.randrange(2800), pick.randrange(90, 131)
+        texts.append(letters(pick.randrange(60)) + source[start : start + length] + letters(pick.randrange(60)))
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        gone = set()
+        for start in range(len(text) - 99):
+            if text[start : start + 100] in seen:
+                gone.update(range(start, start + 100))
+            seen.add(text[start : start + 100])
+        expected[i] = len(gone)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    assert {r.doc_id: r.n_removed for r in remove_repeated_text(docs).collect()} == expected
+
+
 def test_scores_equal_direct_counts(odd_docs, odd_texts, no_docs):
     tokens = [[*words(t), None] for t in odd_texts]
     learned = [t for i, t in enumerate(tokens) if i % 3]
