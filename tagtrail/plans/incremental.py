@@ -55,10 +55,11 @@ def merge_hits(stored: DataFrame, batch_hits: DataFrame) -> DataFrame:
 
 
 def upsert_hits(spark: SparkSession, pages_batch: DataFrame, keywords: DataFrame, root: str) -> DataFrame:
-    """Merge one batch of search pages into the stored hits of the log keywords; returns the new version."""
+    """Merge one batch of search pages into the stored hits of the log keywords; returns all stored hits."""
     table = hits_table(spark, root)
     batch_hits = events.latest_page_hits(read_event_pages(pages_batch), keywords)
-    return table.write(merge_hits(table.read(), batch_hits))
+    table.merge(batch_hits, merge_hits)
+    return table.read()
 
 
 def stored_hits_view(stored: DataFrame, pattern: str = "yyyy-MM-dd") -> DataFrame:
@@ -90,9 +91,9 @@ def _merge_parsed(
     spark: SparkSession, combos: DataFrame, files: DataFrame, keyword_latest: DataFrame, city_latest: DataFrame, root: str, arrival_day: str
 ) -> DataFrame:
     table = VersionedTable(spark, f"{root}/table", DAY_CITY_KEYWORDS)
-    written = table.write(merge_day_city_keywords(table.read(), log.keywords_by_day_city(combos, keyword_latest, city_latest)))
+    table.merge(log.keywords_by_day_city(combos, keyword_latest, city_latest), merge_day_city_keywords)
     files.write.mode("append").parquet(f"{root}/done/arrival_day={arrival_day}")
-    return written
+    return table.read()
 
 
 def done_days(spark: SparkSession, root: str) -> set[str]:

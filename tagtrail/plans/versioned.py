@@ -1,17 +1,29 @@
-"""Tables updated by writing whole new versions.
+"""Stored tables that a merge rewrites only in part.
 
-A table lives in a folder of version folders ``v000001``, ``v000002``, ...;
-a version counts once its ``_SUCCESS`` marker exists. A merge reads the
-current version and writes the next one, so a failed write leaves the
-current version untouched and a rerun simply writes again. Older versions
-stay in place for readers that still use them.
+Rows are dealt to buckets by their first column. A merge reads and rewrites just the buckets that its
+changes fall into; the files of all others stay as they are. Every version is a small list of the folder
+that holds each bucket:
+
+* ``data/<merge>/_bucket=<n>/``: the rows of bucket ``n`` as that merge left them,
+* ``versions/<number>``: one line per bucket with its folder.
+
+A version counts once its list is in place, so a failed merge leaves the current version untouched and a
+rerun merges again. Of two merges that start from the same version, the second one fails instead of undoing
+the first. Older versions stay for readers that still use them.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Fixed for the life of a table: another number deals the same keys to other buckets.
+BUCKETS = 256
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
@@ -19,37 +31,71 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _fs(self):
+    def _path(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        path = jvm.org.apache.hadoop.fs.Path(path)
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _names(self, folder: str) -> list[str]:
+        path, fs = self._path(folder)
+        return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
 
     def versions(self) -> list[int]:
         """Committed version numbers, oldest first."""
-        jvm, path, fs = self._fs()
-        if not fs.exists(path):
-            return []
-        found = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[1:]))
-        return sorted(found)
-
-    def path_of(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}"
+        return [int(name) for name in self._names(f"{self.root}/versions") if name.isdigit()]
+
+    def bucket_folders(self, version: int) -> dict[int, str]:
+        """The folder of each bucket that has rows in ``version``, relative to the table."""
+        path, fs = self._path(f"{self.root}/versions/{version:08d}")
+        stream = fs.open(path)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return {int(line.rsplit("=", 1)[1]): line for line in text.splitlines()}
+
+    def _commit(self, version: int, folders: dict[int, str]) -> None:
+        draft, fs = self._path(f"{self.root}/drafts/{uuid.uuid4().hex}")
+        stream = fs.create(draft)
+        stream.write(bytearray("\n".join(folders.values()), "utf-8"))
+        stream.close()
+        target, _ = self._path(f"{self.root}/versions/{version:08d}")
+        fs.mkdirs(target.getParent())
+        if fs.exists(target) or not fs.rename(draft, target):
+            raise RuntimeError(f"another merge has written version {version} of {self.root}; merge again")
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{f}" for f in folders])
 
     def read(self) -> DataFrame:
-        """The current version, or an empty table before the first write."""
+        """The current version, or an empty table before the first merge."""
         versions = self.versions()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path_of(versions[-1]))
+        return self._rows(list(self.bucket_folders(versions[-1]).values()) if versions else [])
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Store ``combine(stored, changes)`` for the buckets that ``changes`` falls into; returns their new rows.
 
-    def write(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return it as read back."""
+        ``stored`` holds the current rows of these buckets. The result must keep to the values of the first
+        column that the two have.
+        """
+        bucket = F.pmod(F.xxhash64(self.schema.fieldNames()[0]), F.lit(BUCKETS)).cast("int")
         versions = self.versions()
-        target = self.path_of((versions[-1] if versions else 0) + 1)
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(target)
-        return self.spark.read.schema(self.schema).parquet(target)
+        folders = self.bucket_folders(versions[-1]) if versions else {}
+        # Read twice: for the buckets and for the merge itself.
+        changes = changes.persist()
+        try:
+            touched = {r[0] for r in changes.select(bucket).distinct().collect()}
+            if not touched:
+                return self._rows([])
+            merged = combine(self._rows([f for b, f in folders.items() if b in touched]), changes)
+            data = f"data/{uuid.uuid4().hex}"
+            # Rebalancing gives each bucket few files and splits a bucket that outgrows one task.
+            rows = merged.select(*self.schema.fieldNames(), bucket.alias("_bucket")).hint("rebalance", "_bucket")
+            rows.write.partitionBy("_bucket").parquet(f"{self.root}/{data}")
+        finally:
+            changes.unpersist()
+        written = {int(n.split("=")[1]): f"{data}/{n}" for n in self._names(f"{self.root}/{data}") if n.startswith("_bucket=")}
+        self._commit((versions[-1] if versions else 0) + 1, {b: f for b, f in folders.items() if b not in touched} | written)
+        return self._rows(list(written.values()))

@@ -8,6 +8,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tagtrail.sources.schemas import TABLE_SCHEMAS, TEXT_LINES
 
+# Files that one micro-batch of a stream takes at most.
+FILES_PER_BATCH = 1000
+
 
 class TableFolder:
     """The six input tables stored as ``<folder>/<name>.parquet``.
@@ -26,7 +29,7 @@ class TableFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
-    def stream(self, name: str, files_per_batch: int = 1) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a file stream: files already there and any that arrive later.
 
         ``name`` may be a single parquet file or a folder of parquet files.

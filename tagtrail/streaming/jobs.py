@@ -51,15 +51,13 @@ def _same_keys(keys: list[str], left: DataFrame, right: DataFrame) -> Column:
 
 
 def replace_rows(table: VersionedTable, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Write a version where the batch rows replace the stored rows with equal keys (nulls equal)."""
-    # The micro-batch feeds two branches; keep it so its plan runs once.
-    batch = batch.persist()
-    try:
-        stored = table.read()
-        kept = stored.join(batch, _same_keys(keys, stored, batch), "left_anti")
-        return table.write(kept.unionByName(batch.select(*stored.columns)))
-    finally:
-        batch.unpersist()
+    """Merge so that the batch rows replace the stored rows with equal keys (nulls equal)."""
+
+    def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
+        kept = stored.join(new, _same_keys(keys, stored, new), "left_anti")
+        return kept.unionByName(new.select(*stored.columns))
+
+    return table.merge(batch, replaced)
 
 
 def _start(frame, checkpoint: str, output_mode: str, handler, trigger: dict | None) -> StreamingQuery:
@@ -167,22 +165,16 @@ def visitors_stream(
 
     Each micro-batch upserts its (keyword, event) pairs into a stored hits
     table (latest fetch wins, so a pair counts once however often it
-    repeats), then recomputes the totals of the keywords it touched.
+    repeats), then recomputes the totals of the buckets it touched. Both tables
+    are dealt by keyword, so a bucket of totals follows from one of hits.
     """
     spark = pages.sparkSession
     stored_hits = hits_table(spark, f"{table_root}/hits")
     totals = VersionedTable(spark, f"{table_root}/visitors", VISITORS)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        found = events.latest_page_hits(read_event_pages(batch), keywords).persist()
-        current = stored_hits.write(merge_hits(stored_hits.read(), found))
-        touched = found.select("keyword").distinct()
-        fresh = events.visitors_by_keyword_day_city(
-            stored_hits_view(current.join(touched, "keyword", "left_semi"), pattern)
-        )
-        stored = totals.read()
-        kept = stored.join(touched, "keyword", "left_anti")
-        totals.write(kept.unionByName(fresh))
-        found.unpersist()
+        changed = stored_hits.merge(events.latest_page_hits(read_event_pages(batch), keywords), merge_hits)
+        fresh = events.visitors_by_keyword_day_city(stored_hits_view(changed, pattern))
+        totals.merge(fresh, lambda stored, new: new)
 
     return _start(pages, checkpoint, "append", merge, trigger)

@@ -6,6 +6,7 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagtrail.config import materialize
@@ -82,6 +83,27 @@ def test_daily_merge_in_any_order_and_twice(spark, tmp_path):
     assert as_rows(result) == as_rows(reports.keywords_by_day_city(inp))
 
 
+def test_merges_leave_other_buckets_alone_and_never_undo_each_other(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), stream.FIRST_DAYS)
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), stream.FIRST_DAYS)
+    assert table.read().count() == 0 and table.merge(rows(), lambda old, new: new).count() == 0
+    stream.replace_rows(table, rows(*[(f"k{i}", "1") for i in range(20)], (None, "1")), ["keyword"])
+    before = table.bucket_folders(1)
+    stream.replace_rows(table, rows(("k3", "0"), (None, "0")), ["keyword"])
+    after = table.bucket_folders(2)
+    assert before.keys() == after.keys() and 1 <= sum(before[b] != after[b] for b in before) <= 2
+    expected = {**{f"k{i}": "1" for i in range(20)}, "k3": "0", None: "0"}
+    assert dict(tuple(r) for r in table.read().collect()) == expected and table.read().count() == 21
+
+    def overtaken(stored, new):
+        stream.replace_rows(table, rows(("k5", "5")), ["keyword"])
+        return new
+
+    with pytest.raises(RuntimeError, match="another merge"):
+        table.merge(rows(("k6", "6")), overtaken)
+    assert dict(tuple(r) for r in table.read().collect()) == expected | {"k5": "5"}
+
+
 def test_hits_upsert_newest_fetch_wins_and_repeats_change_nothing(spark, tmp_path):
     tables = golden.write_tables(spark, str(tmp_path / "tables"))
     inp = Inputs(spark, tables)
