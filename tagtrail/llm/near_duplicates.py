@@ -22,12 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.config import materialize, run_folder
 from tagtrail.llm import textbytes as tb
-from tagtrail.llm.packing import packed, unpack
+from tagtrail.llm.packing import packed, unpack, unpacked_size
 from tagtrail.llm.rows import map_texts
 from tagtrail.operators.graphs import component_labels
 
@@ -130,35 +130,54 @@ def signatures(docs: DataFrame, classes: np.ndarray) -> DataFrame:
     return map_texts(docs, "text", run, "n_shingles long, sum1 long, sum2 long, prefix array<long>", ["doc_id"])
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, root: str) -> DataFrame:
-    """Those of the distinct ``pairs`` (a, b) whose shingle sets are similar enough.
-
-    Sets are compared by 32-bit hashes, which changes an intersection with a chance of about the square of
-    the differing shingles over four billion.
+def _pair_runs(left: pa.Array, right: pa.Array) -> Iterator[tuple[int, int]]:
+    """First and last row + 1 of runs of packed pairs with about GROUP_BYTES of text each."""
+    start, size = 0, 0
+    for row, pair in enumerate(zip(left, right)):
+        own = sum(map(unpacked_size, pair))
+        if row > start and size + own > tb.GROUP_BYTES:
+            yield start, row
+            start, size = row, 0
+        size += own
+    if start < len(left):
+        yield start, len(left)
+
+
+def are_similar(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Whether the shingle sets of each pair of packed texts reach the threshold."""
+    n = len(left)
+    texts = pa.array([unpack(p).decode("utf-8", "replace") for side in (left, right) for p in side], pa.large_string())
+    hashes, text = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for group in tb.groups(texts):
+        found, owner = shingle_sets(group)
+        hashes.append(found)
+        text.append(owner + group.first)
+    shingles, pair = np.concatenate(hashes), np.concatenate(text) % n
+    order = np.lexsort((shingles, pair))
+    shingles, pair = shingles[order], pair[order]
+    # Each side holds a shingle once, so equal neighbours are one shared shingle.
+    twice = (shingles[1:] == shingles[:-1]) & (pair[1:] == pair[:-1])
+    shared = np.bincount(pair[1:][twice], minlength=n)
+    union = np.bincount(pair, minlength=n) - shared
+    return (OF * shared >= SHARED * union) & (shared > 0)
+
+
+def similar_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the distinct ``pairs`` (a, b) whose ``texts`` (doc_id, packed) have similar enough shingle sets.
+
+    Compressed texts take less room between tasks than their sets, so the sets are made where pairs meet.
     """
-    spark = docs.sparkSession
-    # Written first, so that the planner knows the true size of the id list.
-    pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(f"{root}/ids")
-    wanted = packed(docs).join(spark.read.parquet(f"{root}/ids"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([unpack(p).decode("utf-8", "replace") for p in batch.column(1)], pa.large_string())
-            for group in tb.groups(texts):
-                hashes, text = shingle_sets(group)
-                stops = np.append(0, np.cumsum(np.bincount(text, minlength=group.size)))
-                shingles = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(hashes.astype(np.uint32).view(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(group.first, group.size), shingles], names=["doc_id", "shingles"])
-
-    wanted.mapInArrow(run, "doc_id long, shingles array<int>").write.parquet(f"{root}/sets")
-    sets = spark.read.parquet(f"{root}/sets")
-    both = (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
-        .withColumn("shared", F.size(F.array_intersect("left", "right")))
-    )
-    union = F.size("left") + F.size("right") - F.col("shared")
-    return both.where(OF * F.col("shared") >= SHARED * union).select("a", "b")
+            for start, stop in _pair_runs(batch.column(2), batch.column(3)):
+                rows = batch.slice(start, stop - start)
+                yield rows.select(["a", "b"]).filter(pa.array(are_similar(rows.column(2), rows.column(3))))
+
+    left = texts.select(F.col("doc_id").alias("a"), F.col("packed").alias("left"))
+    right = texts.select(F.col("doc_id").alias("b"), F.col("packed").alias("right"))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+    return both.mapInArrow(run, "a long, b long")
 
 
 def _sizes_fit(n: str, m: str):
@@ -189,12 +208,16 @@ def _pairs_across(lists: DataFrame) -> DataFrame:
     """Pairs of sets in different groups whose list entries allow enough shared shingles."""
     one_list = Window.partitionBy("shingle")
     rows = lists.select("*", F.min("group").over(one_list).alias("low"), F.max("group").over(one_list).alias("high")).where("low < high")
-    # Sizes fall into blocks by factors of 4/3; a set meets only its own block and the next.
-    block = F.floor(F.log("n") / F.log(F.lit(OF / SHARED))).cast("int")
-    left = rows.select("shingle", F.col("doc_id").alias("a"), "n", "place", F.col("group").alias("g"), F.explode(F.array(block - 1, block, block + 1)).alias("block"))
-    right = rows.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("place").alias("position"), F.col("group").alias("h"), block.alias("block"))
+    # Sizes fall into blocks by factors of 4/3; the smaller set of a pair looks into its own block and the next.
+    def block(size: Column) -> Column:
+        return F.floor(F.log(size) / F.log(F.lit(OF / SHARED))).cast("int")
+
+    blocks = F.sequence(block(F.col("n")), block(F.floor(F.col("n") * OF / SHARED)))
+    left = rows.select("shingle", F.col("doc_id").alias("a"), "n", "place", F.col("group").alias("g"), F.explode(blocks).alias("block"))
+    right = rows.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("place").alias("position"), F.col("group").alias("h"), block(F.col("n")).alias("block"))
     needed = F.ceil(F.lit(SHARED) * (F.col("n") + F.col("m")) / F.lit(SHARED + OF))
-    met = left.join(right, ["shingle", "block"]).where((F.col("a") < F.col("b")) & (F.col("g") != F.col("h")) & _sizes_fit("n", "m"))
+    in_order = (F.col("n") < F.col("m")) | ((F.col("n") == F.col("m")) & (F.col("a") < F.col("b")))
+    met = left.join(right, ["shingle", "block"]).where(in_order & (F.col("g") != F.col("h")) & _sizes_fit("n", "m"))
     counted = met.groupBy("a", "b", "n", "m").agg(
         F.count("*").alias("times"), F.max(F.least(F.col("n") - F.col("place"), F.col("m") - F.col("position"))).alias("from_first")
     )
@@ -217,16 +240,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     same = ["n_shingles", "sum1", "sum2"]
     classes = known.groupBy(*same).agg(F.min("doc_id").alias("first"))
     members = materialize(known.select("doc_id", *same).join(classes, same).select("doc_id", "first").distinct())
-    sets = known.join(classes, same).where(F.col("doc_id") == F.col("first")).dropDuplicates(["doc_id"])
-    entries = sets.select("doc_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
+    # Copies shrink to one row before they move.
+    sets = known.groupBy(*same).agg(F.min(F.struct("doc_id", "prefix")).alias("set"))
+    entries = sets.select("set.doc_id", F.col("n_shingles").alias("n"), F.posexplode("set.prefix").alias("place", "shingle"))
     _index_lists(entries).write.parquet(f"{root}/lists")
     lists = docs.sparkSession.read.parquet(f"{root}/lists")
 
+    texts = packed(docs)
+    if not known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        texts.dropDuplicates(["doc_id"]).write.parquet(f"{root}/texts")
+        texts = docs.sparkSession.read.parquet(f"{root}/texts")
+
     nodes = lists.select(F.col("doc_id").alias("node")).distinct()
-    links = materialize(similar_pairs(docs, _likely_partners(lists), f"{root}/likely"))
+    links = materialize(similar_pairs(texts, _likely_partners(lists)))
     groups = component_labels(nodes, links.toDF("src", "dst")).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     across = materialize(_pairs_across(lists.drop("head", "previous").join(groups, "doc_id")))
-    more = similar_pairs(docs, across, f"{root}/across")
+    more = similar_pairs(texts, across)
 
     # Rows that repeat an id with other texts belong to several classes and so link these.
     edges = links.union(more).union(members.select("doc_id", "first").where(F.col("doc_id") != F.col("first"))).toDF("src", "dst")

@@ -15,6 +15,10 @@ def pack(texts: pa.Array) -> pa.Array:
     return pa.array([len(t).to_bytes(8, "little") + codec.compress(t, asbytes=True) for t in raw], pa.binary())
 
 
+def unpacked_size(packed: pa.Scalar) -> int:
+    return int.from_bytes(packed.as_py()[:8], "little")
+
+
 def unpack(packed: pa.Scalar) -> bytes:
     value = packed.as_py()
     size = int.from_bytes(value[:8], "little")
