@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtrail.functions.dates import utc_day
+
 GUEST_KEY = ["attendee_id", "attendee_name"]
 
 
@@ -72,6 +74,26 @@ def attendee_name_collisions(attendance: DataFrame) -> DataFrame:
     )
 
 
+def guest_city_clashes(attendance: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """attendee_id, events, clash_days, most_cities: guests listed in several cities on one UTC day.
+
+    Only events with a start time and a city count. ``events`` are all such events of the guest,
+    ``clash_days`` the days with two cities or more, and ``most_cities`` the most cities of one day.
+    """
+    city = F.col("place.location.city")
+    placed = catalogue.where(F.col("start_time").isNotNull() & (city != "")).select(
+        "event_id", utc_day(F.col("start_time"), "yyyy-MM-dd").alias("day"), city.alias("city")
+    )
+    listed = attendance.where(F.col("attendee_id").isNotNull()).select("attendee_id", "event_id").distinct()
+    # Events per city first, so that no guest's day needs a list of its cities.
+    by_city = listed.join(placed, "event_id").groupBy("attendee_id", "day", "city").agg(F.count("*").alias("events"))
+    by_day = by_city.groupBy("attendee_id", "day").agg(F.sum("events").alias("events"), F.count("*").alias("cities"))
+    guests = by_day.groupBy("attendee_id").agg(
+        F.sum("events").alias("events"), F.count_if(F.col("cities") >= 2).alias("clash_days"), F.max("cities").alias("most_cities")
+    )
+    return guests.where(F.col("clash_days") >= 1)
+
+
 def event_attendance_gap(catalogue: DataFrame, attendance: DataFrame) -> DataFrame:
     """event_id, declared, listed, gap: declared visitors against distinct listed guests."""
     listed = attendance.groupBy("event_id").agg(F.count_distinct("attendee_id").alias("listed"))

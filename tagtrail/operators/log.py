@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtrail.config import materialize
 from tagtrail.functions.text import integer_text, keep_valid, line_digest, split_fields
 
 
@@ -125,6 +126,37 @@ def keyword_mentions_by_day(log_with_lines: DataFrame, keyword_latest: DataFrame
     return keyword_mentions(counts, keyword_latest, ["day"])
 
 
+def trending_keywords(
+    log_with_lines: DataFrame, keyword_latest: DataFrame, days: int = 7, rise: int = 2, min_lines: int = 10
+) -> DataFrame:
+    """day, keyword, lines, lift: keywords whose share of the day's lines rose against the days before.
+
+    Shares are distinct lines with the keyword over all distinct lines, of the day and of the ``days``
+    calendar days before it taken together. A row needs ``min_lines`` lines and ``rise`` times the earlier
+    share. ``lift`` is the share over the earlier share, null when the keyword had no lines then. Days that
+    are no dates, and days without any lines in the days before, give no rows.
+    """
+    # Days since 1970 are plain numbers, over which windows can range.
+    number = F.unix_date(F.try_to_date(F.col("day"), "yyyyMMdd"))
+    counts = materialize(distinct_line_counts(log_with_lines, ["day", "tags_id"]))
+    counts = counts.withColumn("date", number).where(F.col("date").isNotNull())
+    totals = counts.groupBy("date").agg(F.sum("lines").alias("all_lines"))
+    after = F.explode(F.sequence(F.col("date") + 1, F.col("date") + days))
+    earlier = totals.select(after.alias("date"), "all_lines").groupBy("date").agg(F.sum("all_lines").alias("all_before"))
+    before = Window.partitionBy("keyword").orderBy("date").rangeBetween(-days, -1)
+    mentions = keyword_mentions(counts, keyword_latest, ["day", "date"]).withColumn(
+        "before", F.coalesce(F.sum("lines").over(before), F.lit(0))
+    )
+    shares = mentions.join(totals.join(earlier, "date"), "date")
+    # Products of counts stay exact as decimals.
+    exact = {c: F.col(c).cast("decimal(18,0)") for c in ("lines", "all_lines", "before", "all_before")}
+    risen = exact["lines"] * exact["all_before"] >= (F.col("before") * rise).cast("decimal(18,0)") * exact["all_lines"]
+    lift = (F.col("lines") / F.col("all_lines")) / (F.col("before") / F.col("all_before"))
+    return shares.where((F.col("lines") >= min_lines) & risen).select(
+        "day", "keyword", "lines", F.when(F.col("before") > 0, lift).alias("lift")
+    )
+
+
 def top_keywords_per_city(
     log_with_lines: DataFrame, keyword_latest: DataFrame, city_latest: DataFrame, k: int = 10
 ) -> DataFrame:

@@ -255,6 +255,12 @@ def attendee_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return attendees.attendee_name_collisions(Inputs(spark, folder).attendance)
 
 
+def guest_city_clashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Guests listed on one day at events in different cities, which are likely false entries."""
+    inp = Inputs(spark, folder)
+    return attendees.guest_city_clashes(inp.attendance, inp.tables.event_catalogue)
+
+
 def event_attendance_gap(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     return attendees.event_attendance_gap(inp.tables.event_catalogue, inp.attendance)
@@ -307,6 +313,12 @@ def keyword_mentions_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return log.keyword_mentions_by_day(inp.log_with_lines, inp.keyword_latest)
 
 
+def trending_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Keywords whose share of a day's traffic at least doubled against the week before."""
+    inp = Inputs(spark, folder)
+    return log.trending_keywords(inp.log_with_lines, inp.keyword_latest)
+
+
 def new_keywords_by_day(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     return log.new_keywords_by_day(inp.log, inp.keyword_latest)

@@ -360,6 +360,36 @@ FROM attendance WHERE attendee_id IS NOT NULL AND attendee_name IS NOT NULL
 GROUP BY attendee_name HAVING count(DISTINCT attendee_id) >= 2
 """
 
+GUEST_CITY_CLASHES_SQL = PRELUDE + r"""
+SELECT attendee_id, sum(events)::BIGINT AS events, count(*) FILTER (WHERE cities >= 2)::BIGINT AS clash_days,
+       max(cities)::BIGINT AS most_cities
+FROM (SELECT a.attendee_id, timezone('UTC', c.start_time)::DATE AS day, count(DISTINCT c.event_id) AS events,
+             count(DISTINCT c.place.location.city) AS cities
+      FROM attendance a JOIN event_catalogue c ON a.event_id = c.event_id
+      WHERE a.attendee_id IS NOT NULL AND c.start_time IS NOT NULL AND c.place.location.city <> ''
+      GROUP BY ALL)
+GROUP BY attendee_id HAVING max(cities) >= 2
+"""
+
+TRENDING_KEYWORDS_SQL = PRELUDE + r"""
+, texts AS (
+  SELECT DISTINCT day, strptime(day, '%Y%m%d')::DATE AS d, line, keywords FROM enriched
+  WHERE regexp_full_match(day, '[0-9]{8}') AND try_strptime(day, '%Y%m%d') IS NOT NULL
+),
+totals AS (SELECT d, count(*) AS n FROM texts GROUP BY d),
+mentions AS (
+  SELECT day, d, keyword, count(*)::BIGINT AS lines FROM (SELECT day, d, unnest(keywords) AS keyword FROM texts) GROUP BY ALL
+),
+shares AS (
+  SELECT m.day, m.keyword, m.lines, t.n,
+         (SELECT coalesce(sum(e.lines), 0) FROM mentions e WHERE e.keyword = m.keyword AND e.d BETWEEN m.d - 7 AND m.d - 1) AS before,
+         (SELECT sum(e.n) FROM totals e WHERE e.d BETWEEN m.d - 7 AND m.d - 1) AS all_before
+  FROM mentions m JOIN totals t ON m.d = t.d
+)
+SELECT day, keyword, lines, CASE WHEN before > 0 THEN (lines / n) / (before / all_before) END AS lift
+FROM shares WHERE lines >= 10 AND all_before > 0 AND lines * all_before >= 2 * before * n
+"""
+
 EVENT_ATTENDANCE_GAP_SQL = PRELUDE + r"""
 SELECT c.event_id, c.attending_count AS declared, coalesce(l.listed, 0)::BIGINT AS listed,
        c.attending_count - coalesce(l.listed, 0) AS gap
@@ -487,6 +517,8 @@ REFERENCE_SQL = {
     "repeated_log_lines": REPEATED_LOG_LINES_SQL,
     "repeated_pages": REPEATED_PAGES_SQL,
     "attendee_name_collisions": ATTENDEE_NAME_COLLISIONS_SQL,
+    "guest_city_clashes": GUEST_CITY_CLASHES_SQL,
+    "trending_keywords": TRENDING_KEYWORDS_SQL,
     "event_attendance_gap": EVENT_ATTENDANCE_GAP_SQL,
     "search_vs_recorded_hits": SEARCH_VS_RECORDED_HITS_SQL,
     "top_keywords_per_city": TOP_KEYWORDS_PER_CITY_SQL,
