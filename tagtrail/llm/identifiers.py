@@ -51,6 +51,7 @@ DIGIT_WORDS = {
     for digit, word in enumerate(words.split())
 }
 _DIGIT_WORD = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
+_PLUS = rf"\bplus\s+(?={_DIGIT_WORD}\b|[0-9])"
 _AT_WORD, _DOT_WORD = "(?:at|arroba)", "(?:dot|punkt|point|punto)"
 _BRACKETED = r"\s*[\[({{<]\s*{}\s*[\])}}>]\s*"
 
@@ -61,7 +62,7 @@ _DISGUISES = re.compile(
         # The bare word only before a name with a disguised dot, and spaced signs only on both sides.
         rf"|(?<=\w)\s+{_AT_WORD}\s+(?=[\w-]+(?:\s+dot\s+|\s*[\[({{<]\s*{_DOT_WORD}\s*[\])}}>]\s*)\w)|(?<=\w)[ ]+@[ ]+(?=\w))",
         rf"(?P<dot>{_BRACKETED.format('(?:[.]|' + _DOT_WORD + ')')}|&#46;|&period;|(?<=\w)\s+dot\s+(?=\w))",
-        rf"(?P<plus>\bplus\s+(?={_DIGIT_WORD}\b|[0-9]))",
+        f"(?P<plus>{_PLUS})",
         # Spelled digits count in runs of at least three, or beside a disguised dot.
         rf"(?P<digits>\b{_DIGIT_WORD}(?:[\s,-]+{_DIGIT_WORD}){{2,}}\b|(?<=\bdot ){_DIGIT_WORD}(?:[\s,-]+{_DIGIT_WORD})*\b"
         rf"|\b{_DIGIT_WORD}(?:[\s,-]+{_DIGIT_WORD})*(?= dot {_DIGIT_WORD}\b))",
@@ -70,11 +71,18 @@ _DISGUISES = re.compile(
     ]),
     re.IGNORECASE,
 )
-_ONE_DIGIT_WORD = re.compile(_DIGIT_WORD, re.IGNORECASE)
-# Texts without any of these hold no disguise that could hide an identifier.
+# One group per digit, since matches that ignore case include letters that lower() leaves, such as the long s.
+_ONE_DIGIT_WORD = re.compile(
+    "|".join(f"(?P<d{d}>" + "|".join(sorted((w for w in DIGIT_WORDS if DIGIT_WORDS[w] == d), key=len, reverse=True)) + ")" for d in "0123456789"),
+    re.IGNORECASE,
+)
+# Every text that the transducer changes has one of these, so the others need not pass through it.
 _BRACKET_HINT = re.compile(rf"[\[({{<]\s*(?:@|\.|{_AT_WORD}|{_DOT_WORD})\s*[\])}}>]", re.IGNORECASE)
 _DIGIT_WORD_SET = frozenset(DIGIT_WORDS)
-_ALIKE_HINT = re.compile(f"[{re.escape(''.join(_LOOK_ALIKES))}{_INVISIBLE}]")
+_PLUS_HINT = re.compile(_PLUS)
+_WORD = re.compile(r"\w+")
+# The last three match i and s when case is ignored, but lower() does not make them these letters.
+_ALIKE_HINT = re.compile(f"[{re.escape(''.join(_LOOK_ALIKES))}{_INVISIBLE}\u0130\u0131\u017f]")
 
 Span = tuple[str, int, int]
 
@@ -126,7 +134,7 @@ class Rewritten:
             if kind == "digits":
                 for word in _ONE_DIGIT_WORD.finditer(source, match.start(), match.end()):
                     emit("", self._read, word.start(), True)
-                    emit(DIGIT_WORDS[word[0].lower()], word.start(), word.end(), True)
+                    emit(word.lastgroup[1:], word.start(), word.end(), True)
             else:
                 text = {"at": "@", "dot": ".", "plus": "+", "none": ""}.get(kind)
                 emit(_LOOK_ALIKES.get(match[0], match[0]) if text is None else text, match.start(), match.end(), True)
@@ -146,14 +154,17 @@ class Rewritten:
 
 
 def _may_be_disguised(text: str) -> bool:
-    if "&" in text and any(mark in text for mark in ("&#64;", "&#46;", "&commat;", "&period;")) or " @ " in text:
+    """Whether the transducer could change ``text``: true for every text that it changes, and for few others."""
+    lower = text.lower()
+    if "&" in text and any(mark in lower for mark in ("&#64;", "&#46;", "&commat;", "&period;")) or " @ " in text:
         return True
     if any(bracket in text for bracket in "([{<") and _BRACKET_HINT.search(text):
         return True
     if not text.isascii() and _ALIKE_HINT.search(text):
         return True
-    words = text.lower().replace(",", " ").replace("-", " ").split()
-    if "dot" in words:
+    # Words end where the transducer's patterns end them, at any character that is not part of a word.
+    words = _WORD.findall(lower)
+    if "dot" in words or "plus" in lower and _PLUS_HINT.search(lower):
         return True
     if _DIGIT_WORD_SET.isdisjoint(words):
         return False

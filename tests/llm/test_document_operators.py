@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tagtrail.llm import identifiers
 from tagtrail.llm.bpe import WORD_BPE_FILE, encode_decode
 from tagtrail.llm.identifiers import disguised_spans, find_identifiers, mask_identifiers, mask_spans, plain_spans
 from tagtrail.llm.language_model import PRIOR, score_texts
@@ -143,6 +144,28 @@ def test_disguised_identifiers_map_back_to_the_source():
     assert mask_spans("to a@b.org.", [("email", 3, 10)]) == "to <email>."
 
 
+def test_every_disguise_passes_the_check_for_disguises(monkeypatch):
+    # All identifiers here are made up for the test.
+    cases = {
+        "call plus 49 170 1234567": "plus 49 170 1234567",
+        "call +49 170 555 one two three.": "+49 170 555 one two three",
+        "call (+49 170 555 one two three)": "+49 170 555 one two three",
+        "call +49 170 555 \u017fix two three": "+49 170 555 \u017fix two three",
+    }
+    for text, source in cases.items():
+        assert [(k, text[a:b]) for k, a, b in disguised_spans(text, plain_spans(text))] == [("phone", source)]
+    pick = random.Random(3)
+    parts = [
+        "plus", "Plus", "+", "49", "170 1234567", "one", "Two", "fünf", "\u017fix", "s\u0131x", "S\u0130X", "seven", "dot", "(dot", "at", "[at]", "@", "&#64;",
+        "&COMMAT;", "&Period;", "joe", "example", "com", "192.168", "о", "\u200b", "“", "(", ")", ".", ",", "-", "_", "4111 1111 1111",
+    ]
+    texts = ["".join(pick.choice(parts) + pick.choice(["", " ", " ", " ", "\n"]) for _ in range(pick.randrange(3, 14))) for _ in range(40000)]
+    checked = [disguised_spans(t, plain_spans(t)) for t in texts]
+    monkeypatch.setattr(identifiers, "_may_be_disguised", lambda text: True)
+    assert checked == [disguised_spans(t, plain_spans(t)) for t in texts]
+    assert any(checked)
+
+
 def test_identifiers_in_documents(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(1, "a@b.org 1.2.3.4 1.2.3.400 +1 (555) 123-4567 or 4111 1111 1111 1111"), (2, None)], "doc_id long, text string")
     found = {r.doc_id: [s.kind for s in r.spans] for r in find_identifiers(docs).collect()}
