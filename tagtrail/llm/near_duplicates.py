@@ -38,6 +38,8 @@ SHARED, OF = 3, 4
 COUNTERS = 1 << 18
 COUNTER_BLOCKS = 16
 FREQUENT = 4
+# The column of row numbers.
+ROW = "_row_"
 
 
 def shingle_sets(group: tb.Group) -> tuple[np.ndarray, np.ndarray]:
@@ -226,6 +228,13 @@ def _pairs_across(lists: DataFrame) -> DataFrame:
     return counted.where((F.col("times") + behind >= needed) & (F.col("from_first") >= needed)).select("a", "b")
 
 
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row in column ``ROW``, written once so that the numbers stay."""
+    path = run_folder(docs.sparkSession, "numbered_rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``; others are ignored).
 

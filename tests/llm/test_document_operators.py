@@ -22,6 +22,7 @@ from tagtrail.llm.near_duplicates import near_duplicate_groups
 from tagtrail.llm.quality import fit, fit_quality, score_quality
 from tagtrail.llm.repeated_text import remove_repeated_text
 from tagtrail.llm.repetition import repetition_rules
+from tagtrail.llm.stages import drop_near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
@@ -75,6 +76,22 @@ def test_near_duplicate_groups_equal_all_comparisons(odd_docs, odd_texts, no_doc
     assert near_duplicate_groups(no_docs).count() == 0
 
 
+def test_only_near_duplicates_leave_whatever_their_ids(spark, odd_docs):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [
+        (None, text("a")), (None, text("b")), (None, text("b") + " end"), (None, text("c")), (None, None),
+        (7, text("c") + " end"), (7, text("d")), (7, text("e")), (7, text("e")), (3, text("e") + " end"), (9, text("f")),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(spark, docs, "").collect()]
+    one_of_b = [r for r in kept if r in rows[1:3]]
+    assert len(one_of_b) == 1
+    assert sorted(kept, key=repr) == sorted([rows[0], *one_of_b, rows[4], rows[5], rows[6], rows[9], rows[10]], key=repr)
+    # With an id for each row, the smallest of each group stays.
+    groups = near_duplicate_groups(odd_docs).where("doc_id = component_id").select("doc_id")
+    assert sorted(drop_near_duplicates(spark, odd_docs, "").select("doc_id").collect()) == sorted(groups.collect())
+
+
 def test_repeated_text_equals_a_search_of_every_string(odd_docs, odd_texts, no_docs):
     seen, expected = set(), {}
     for i, text in enumerate(odd_texts):
