@@ -242,13 +242,29 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     lower-cased in A to Z. Documents without words link with nothing, and null texts have no words. Rows
     with a null id get a null component. Rows that repeat an id share the component.
     """
-    root = run_folder(docs.sparkSession, "near_duplicates")
     docs = docs.select("doc_id", "text")
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _groups_of_single_rows(docs)
+    # Each row is compared by its own text; then the groups that share an id become one.
+    rows = numbered_rows(docs)
+    number = F.when(F.col("doc_id").isNotNull(), F.col(ROW))
+    found = _groups_of_single_rows(rows.select(number.alias("doc_id"), "text")).toDF(ROW, "n_shingles", "group")
+    found = materialize(found.join(rows.select(ROW, "doc_id"), ROW, "left").select("doc_id", "n_shingles", "group"))
+    members = found.where(F.col("doc_id").isNotNull()).select("doc_id", "group").distinct()
+    firsts = members.groupBy("group").agg(F.min("doc_id").alias("first"))
+    edges = members.join(firsts, "group").select(F.col("doc_id").alias("src"), F.col("first").alias("dst"))
+    whole = component_labels(members.select(F.col("doc_id").alias("node")), edges).toDF("doc_id", "component_id")
+    return found.select("doc_id", "n_shingles").join(whole, "doc_id", "left")
+
+
+def _groups_of_single_rows(docs: DataFrame) -> DataFrame:
+    """:func:`near_duplicate_groups` of ``docs`` in which no two rows have the same id."""
+    root = run_folder(docs.sparkSession, "near_duplicates")
     signed = materialize(signatures(docs, frequency_classes(frequency_table(docs))))
     known = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     same = ["n_shingles", "sum1", "sum2"]
     classes = known.groupBy(*same).agg(F.min("doc_id").alias("first"))
-    members = materialize(known.select("doc_id", *same).join(classes, same).select("doc_id", "first").distinct())
+    members = materialize(known.select("doc_id", *same).join(classes, same).select("doc_id", "first"))
     # Copies shrink to one row before they move.
     sets = known.groupBy(*same).agg(F.min(F.struct("doc_id", "prefix")).alias("set"))
     entries = sets.select("set.doc_id", F.col("n_shingles").alias("n"), F.posexplode("set.prefix").alias("place", "shingle"))
@@ -256,17 +272,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     lists = docs.sparkSession.read.parquet(f"{root}/lists")
 
     texts = packed(docs)
-    if not known.groupBy("doc_id").count().where("count > 1").isEmpty():
-        texts.dropDuplicates(["doc_id"]).write.parquet(f"{root}/texts")
-        texts = docs.sparkSession.read.parquet(f"{root}/texts")
-
     nodes = lists.select(F.col("doc_id").alias("node")).distinct()
     links = materialize(similar_pairs(texts, _likely_partners(lists)))
     groups = component_labels(nodes, links.toDF("src", "dst")).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     across = materialize(_pairs_across(lists.drop("head", "previous").join(groups, "doc_id")))
     more = similar_pairs(texts, across)
 
-    # Rows that repeat an id with other texts belong to several classes and so link these.
     edges = links.union(more).union(members.select("doc_id", "first").where(F.col("doc_id") != F.col("first"))).toDF("src", "dst")
     whole = component_labels(members.select(F.col("doc_id").alias("node")), edges).select(F.col("node").alias("doc_id"), "component")
     return signed.select("doc_id", "n_shingles").join(whole, "doc_id", "left").select(

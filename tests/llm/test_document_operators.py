@@ -76,6 +76,16 @@ def test_near_duplicate_groups_equal_all_comparisons(odd_docs, odd_texts, no_doc
     assert near_duplicate_groups(no_docs).count() == 0
 
 
+def test_every_text_of_a_repeated_id_links(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(None, text("a0x")), (500, "")]
+    for i in range(4):
+        rows += [(i, text(f"a{i}x")), (i, text(f"b{i}x")), (i + 100, text(f"a{i}x") + " end"), (i + 200, text(f"b{i}x") + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = sorted(((r.doc_id, r.component_id) for r in near_duplicate_groups(docs).collect()), key=repr)
+    assert found == sorted([(i, None if i is None else i if i == 500 else i % 100) for i, _ in rows], key=repr)
+
+
 def test_only_near_duplicates_leave_whatever_their_ids(spark, odd_docs):
     text = lambda name: " ".join(f"{name}{i}" for i in range(40))
     rows = [
