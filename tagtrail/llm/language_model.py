@@ -1,15 +1,15 @@
 """Log-probabilities of texts under a smoothed word n-gram model learned from the same corpus.
 
-The model is a weighted automaton. Its states are the word seen last and the empty history. A state has an
-arc for every word that followed it in training, and one failure arc to the empty state, which takes any
-other word on. Reading a text once from left to right sums the logarithms of the arcs passed. Weights
-follow from counts with a Dirichlet prior, so that the words after each state add up to one:
+A word's probability depends on the word before it. It follows from counts with a Dirichlet prior, so that
+the words after each history add up to one:
 
     p(w | h) = (count(h w) + PRIOR * p(w)) / (count(h) + PRIOR),   p(w) = (count(w) + 1) / (N + V + 1)
 
 The model grows with the corpus, so no task holds all of it. Texts are dealt into chunks. Each chunk sends
 the distinct n-grams of its texts, with their training counts, to the shards that add these up, and gets
-back the totals that differ from its own. From these it builds the part of the automaton that its texts pass.
+back the totals that differ from its own. It looks up the counts of each word and pair of its texts in these
+and sums the logarithms by text. The scores are those of a weighted automaton with the last word as its state
+and a failure arc to the empty history; no states or arcs are built.
 N-grams travel as sorted 64-bit hashes, packed by chunk and shard; there is no row for an empty pair of
 these, so rows never outnumber the n-grams themselves.
 """
@@ -115,7 +115,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """Scores of every row of ``docs`` (``doc_id, text``) by the model of the rows where ``learn`` is true.
 
     Returns ``doc_id, n_tokens`` (words and the end of the text), ``n_known`` (tokens seen in training),
-    ``train_tokens``, ``base_score`` (log10 by single words) and ``score`` (log10 by the automaton). Words are
+    ``train_tokens``, ``base_score`` (log10 by single words) and ``score`` (log10 by word pairs). Words are
     lower-cased in A to Z. Null texts are empty: their one token is the end. Rows for which ``learn`` is null are
     not learned from. Without training rows every token has probability one.
     """
@@ -161,7 +161,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         words, word, seen = part.grams[1]
         single = (seen + 1) / (tokens + types + 1)
         chance = single[word]
-        # The state before each token: the one its previous word leads to; every text begins after an end.
+        # How often the word before each token was seen; every text begins after an end.
         ends = int(seen[np.searchsorted(words, END)])
         history = np.append(ends, seen[word[:-1]])
         _, pair, together = part.grams[2]
