@@ -18,6 +18,7 @@ from tagtrail.llm.near_duplicates import near_duplicate_groups
 from tagtrail.llm.quality import THRESHOLD, fit_quality, score_quality
 from tagtrail.llm.repeated_text import remove_repeated_text
 from tagtrail.llm.repetition import repetition_rules
+from tagtrail.llm.shared_lines import drop_shared_lines
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +97,9 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of near-duplicates of every vector."""
     return near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def document_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document many others share, with a digest of the text without them."""
+    cut = drop_shared_lines(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
