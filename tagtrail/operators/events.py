@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.dates import utc_day
-from tagtrail.functions.text import search_terms
+from tagtrail.functions.text import ASCII_SPACE, search_terms
 
 HIT_FIELDS = ["name", "description", "attending_count", "start_time"]
 HIT_COLUMNS = ["keyword", "event_id", *HIT_FIELDS, "day", "city"]
@@ -176,3 +176,22 @@ def search_vs_recorded(keywords: DataFrame, searched: DataFrame, recorded: DataF
         F.coalesce("search_only", zero).alias("search_only"),
         F.coalesce("pages_only", zero).alias("pages_only"),
     )
+
+
+def upcoming_local_events(traffic: DataFrame, hits: DataFrame, days: int = 7) -> DataFrame:
+    """day, city, keyword, event_id, name, days_ahead, attending_count: found events near the traffic of a day.
+
+    ``traffic`` has distinct ``day`` (yyyyMMdd), ``city`` and ``keyword``. An event belongs to the traffic of its
+    keyword in its city on its UTC start day and the ``days - 1`` days before. Event cities are cut at their
+    first white space, as the city dictionary does. Each event is dealt to the days it belongs to, so that day, city and
+    keyword are all keys of one join, and a common keyword does not meet all of its events.
+    """
+    start = F.date_from_unix_date(F.floor(F.unix_seconds("start_time") / 86400).cast("int"))
+    placed = hits.where(F.col("start_time").isNotNull() & (F.col("city") != "unknown")).select(
+        "keyword", "event_id", "name", "attending_count", F.split("city", ASCII_SPACE)[0].alias("city"),
+        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda ahead: F.date_sub(start, ahead))).alias("days_ahead", "date"),
+    )
+    dated = traffic.where(F.col("day").rlike("^[0-9]{8}$")).withColumn("date", F.try_to_date("day", "yyyyMMdd"))
+    return dated.join(placed, ["date", "city", "keyword"]).select(
+        "day", "city", "keyword", "event_id", "name", "days_ahead", "attending_count"
+    )

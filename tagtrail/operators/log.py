@@ -10,16 +10,18 @@ dictionary lookups run on that much smaller table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.config import materialize
 from tagtrail.functions.text import integer_text, keep_valid, line_digest, split_fields
 
 
-def classify_log_lines(lines: DataFrame) -> DataFrame:
+def classify_log_lines(lines: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
     """Every log line with its parsed fields and a reject ``reason`` (null when valid).
 
+    ``more`` names further columns, made from the array ``f`` of the line's tokens.
+
     Reasons, first failing test first: ``too_few_tokens`` (under 15),
     ``bad_timestamp`` (token 1 under 8 characters), ``bad_city_id`` (15th
     token from the end), ``bad_keyword_set_id`` (2nd token from the end).
@@ -47,18 +49,21 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
         city_id.alias("city_id"),
         tags_id.alias("tags_id"),
         reason.alias("reason"),
+        *[column.alias(name) for name, column in (more or {}).items()],
     )
 
 
-def parse_log_lines(lines: DataFrame, keep_line: bool = False, on_malformed: str = "drop") -> DataFrame:
-    """Valid log lines: source_file, line_no, day, city_id, tags_id (plus ``line`` on request).
+def parse_log_lines(
+    lines: DataFrame, keep_line: bool = False, on_malformed: str = "drop", more: dict[str, Column] | None = None
+) -> DataFrame:
+    """Valid log lines: source_file, line_no, day, city_id, tags_id (plus ``line`` and ``more`` on request).
 
     The day is the first 8 characters of token 1 and is never checked as a
     date. Malformed lines are set aside (``on_malformed='drop'``) or stop
     the job (``'fail'``).
     """
-    cols = ["source_file", "line_no", "day", "city_id", "tags_id"] + (["line"] if keep_line else [])
-    return keep_valid(classify_log_lines(lines), on_malformed).select(*cols)
+    cols = ["source_file", "line_no", "day", "city_id", "tags_id"] + (["line"] if keep_line else []) + list(more or {})
+    return keep_valid(classify_log_lines(lines, more), on_malformed).select(*cols)
 
 
 def rejected_log_lines(lines: DataFrame) -> DataFrame:
@@ -286,3 +291,28 @@ def keyword_local_events(
         F.coalesce("local_events", zero).alias("local_events"),
         F.coalesce("local_visitors", zero).alias("local_visitors"),
     )
+
+
+def traffic_keywords(log: DataFrame, keyword_latest: DataFrame, city_latest: DataFrame, keywords: DataFrame) -> DataFrame:
+    """day, city, keyword: the distinct combinations in the traffic of named cities, for the given ``keywords`` only."""
+    wanted = keyword_latest.select("tags_id", F.explode("keywords").alias("keyword")).join(keywords, "keyword", "left_semi")
+    named = log.select("day", "city_id", "tags_id").distinct().join(city_latest, "city_id").where(F.col("city").isNotNull())
+    # Ids that share a city name become one before the sets are opened.
+    return named.select("day", "city", "tags_id").distinct().join(wanted, "tags_id").select("day", "city", "keyword").distinct()
+
+
+def advertiser_keyword_spend(lines: DataFrame, keyword_latest: DataFrame) -> DataFrame:
+    """day, advertiser_id, keyword, lines, paid: distinct log lines of an advertiser that carry a keyword, and their price.
+
+    The price is the third token from the end, or 0 where that is no number of 64 bits. A line counts in full under
+    each of its keywords. Lines are told apart by digest and added up per keyword set before the sets are opened.
+    ``paid`` is null where it exceeds 64 bits.
+    """
+    price = F.try_element_at("f", F.lit(-3))
+    paid = F.coalesce(F.when(price.rlike("^[0-9]+$"), price.try_cast("bigint")), F.lit(0))
+    parsed = parse_log_lines(lines, keep_line=True, more={"advertiser_id": F.try_element_at("f", F.lit(-1)), "paid": paid})
+    keys = ["day", "advertiser_id", "tags_id"]
+    once = parsed.select(*keys, "paid", *line_digest(F.col("line"))).distinct()
+    per_set = once.groupBy(*keys).agg(F.count("*").alias("lines"), F.try_sum("paid").alias("paid"))
+    opened = per_set.join(keyword_latest, "tags_id").select("day", "advertiser_id", F.explode("keywords").alias("keyword"), "lines", "paid")
+    return opened.groupBy("day", "advertiser_id", "keyword").agg(F.sum("lines").alias("lines"), F.try_sum("paid").alias("paid"))

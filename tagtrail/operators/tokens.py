@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtrail.functions.text import description_words
+from tagtrail.config import materialize
+from tagtrail.functions.text import description_words, search_terms
 
 GROUP = ["keyword", "day", "city"]
 TOKEN_ENTRY = "array<struct<token:string,n:bigint>>"
@@ -83,3 +84,21 @@ def global_top_tokens(token_counts: DataFrame, k: int = 100) -> DataFrame:
     order = Window.orderBy(F.desc("n"), F.asc("token"))
     ranked = totals.withColumn("rank", F.row_number().over(order).cast("bigint"))
     return ranked.where(F.col("rank") <= k).select("rank", "token", "n")
+
+
+def distinctive_words(hits: DataFrame, catalogue: DataFrame, k: int = 10) -> DataFrame:
+    """keyword, rank, term, events, score: the k terms that set a keyword's events apart from the other found events.
+
+    ``hits`` has distinct ``keyword, event_id``. Terms are those of the search, once per event. ``score`` is the number
+    of the keyword's events that hold the term, times the logarithm of all found events over those that hold it.
+    """
+    found = catalogue.join(hits.select("event_id").distinct(), "event_id", "left_semi")
+    terms = materialize(found.select("event_id", search_terms(F.col("description")).alias("terms")).where(F.size("terms") > 0))
+    opened = terms.select("event_id", F.explode("terms").alias("term"))
+    found_in = opened.groupBy("term").agg(F.count("*").alias("df"))
+    counts = hits.select("keyword", "event_id").join(opened, "event_id").groupBy("keyword", "term").agg(F.count("*").alias("events"))
+    score = F.round(F.col("events") * F.ln(terms.agg(F.count("*")).scalar() / F.col("df")), 6)
+    scored = counts.join(found_in, "term").withColumn("score", score)
+    order = Window.partitionBy("keyword").orderBy(F.desc("score"), F.asc("term"))
+    ranked = scored.withColumn("rank", F.row_number().over(order).cast("bigint"))
+    return ranked.where(F.col("rank") <= k).select("keyword", "rank", "term", "events", "score")

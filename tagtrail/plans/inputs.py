@@ -6,11 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtrail.config import materialize
+from tagtrail.config import materialize, run_folder
 from tagtrail.operators import dictionaries as dicts
 from tagtrail.operators import events, log
 from tagtrail.sources.pages import read_attendee_pages, read_event_pages
-from tagtrail.sources.tables import TableFolder
+from tagtrail.sources.responses import StoredResponses
+from tagtrail.sources.tables import TableFolder, read_text_lines
 
 
 class Inputs:
@@ -97,3 +98,29 @@ class Inputs:
     @cached_property
     def attendance(self) -> DataFrame:
         return read_attendee_pages(self.tables.attendee_pages)
+
+
+class ResponseInputs(Inputs):
+    """Inputs whose events and guests come from raw responses instead of recorded pages.
+
+    ``responses`` is a folder of files with one JSON response per line. Without it, the lines come from the table
+    ``api_response_lines`` of ``folder``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, responses: str | None = None):
+        super().__init__(spark, folder)
+        self.responses = responses
+
+    @cached_property
+    def stored(self) -> StoredResponses:
+        """The responses, parsed once and sorted by kind under the checkpoint folder."""
+        lines = read_text_lines(self.spark, self.responses) if self.responses else self.tables.read("api_response_lines")
+        return StoredResponses.write(lines, run_folder(self.spark, "responses"))
+
+    @cached_property
+    def found_events(self) -> DataFrame:
+        return self.stored.found_events()
+
+    @cached_property
+    def attendance(self) -> DataFrame:
+        return self.stored.guest_entries()

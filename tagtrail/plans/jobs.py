@@ -3,6 +3,8 @@
 Each job takes ``(spark, folder)``, where ``folder`` holds ``bid_log_lines``,
 ``keyword_dict_lines``, ``city_dict_lines``, ``event_catalogue``,
 ``event_pages`` and ``attendee_pages`` as parquet, and returns a DataFrame.
+Jobs on raw responses take a folder of their text files as ``responses``, or
+else read the table ``api_response_lines``.
 Jobs that write take an optional ``output`` folder; by default they write
 under the session's shared checkpoint folder.
 """
@@ -14,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tagtrail.config import materialize, run_folder
 from tagtrail.functions.dates import LEGACY_DAY_PATTERN
-from tagtrail.operators import attendees, dictionaries, events, graphs, log, models, sketches, tokens
+from tagtrail.operators import attendees, dictionaries, events, fetches, graphs, log, models, search_order, sketches, tokens
 from tagtrail.operators.ranking import rank_all, top_n
 from tagtrail.plans import incremental, reports
-from tagtrail.plans.inputs import Inputs
+from tagtrail.plans.inputs import Inputs, ResponseInputs
 from tagtrail.plans.sinks import event_report_lines, keyword_report_lines, register_view, write_table, write_text
 from tagtrail.sources.pages import read_attendee_pages as flatten_attendee_pages
 from tagtrail.sources.pages import read_event_pages as flatten_event_pages
@@ -106,6 +108,61 @@ def quarantine_malformed_lines(spark: SparkSession, folder: str, output: str | N
     return write_table(result, out)
 
 
+# --- raw responses ------------------------------------------------------------
+
+
+def event_report_from_responses(spark: SparkSession, folder: str, responses: str | None = None, output: str | None = None) -> DataFrame:
+    """The keyword-event report from raw search responses, with the unusable lines written beside it."""
+    out = output or run_folder(spark, "event_report_from_responses")
+    inp = ResponseInputs(spark, folder, responses)
+    write_table(inp.stored.unusable, f"{out}/unusable_lines")
+    return write_table(reports.event_report_from_pages(inp), f"{out}/report")
+
+
+def guest_counts_from_responses(spark: SparkSession, folder: str, responses: str | None = None, output: str | None = None) -> DataFrame:
+    """Every guest's place and occurrences over all hits from raw responses, with the unusable lines beside them."""
+    out = output or run_folder(spark, "guest_counts_from_responses")
+    inp = ResponseInputs(spark, folder, responses)
+    write_table(inp.stored.unusable, f"{out}/unusable_lines")
+    counts = attendees.attendee_counts(inp.hits_with([]), inp.attendance)
+    ranked = rank_all(counts, attendees.guest_order()).select("rank", "attendee_id", "attendee_name", "occurrences")
+    return write_table(ranked, f"{out}/guest_counts")
+
+
+def fetch_worklist(spark: SparkSession, folder: str, responses: str | None = None, output: str | None = None) -> DataFrame:
+    """Every search page of a log keyword, and guest-list page of an event found for one, that no response holds."""
+    inp = ResponseInputs(spark, folder, responses)
+    searches, guests = (pages.where(F.col("page_no").isNotNull()) for pages in (inp.stored.searches, inp.stored.guest_lists))
+    found = inp.found_events.where(F.col("page_no").isNotNull()).join(inp.keywords, "keyword", "left_semi")
+
+    def missing(kind: str, subjects: DataFrame, pages: DataFrame, key: str) -> DataFrame:
+        pages = pages.select(F.col(key).alias("subject"), "page_no", "more")
+        return fetches.missing_pages(subjects.toDF("subject"), pages).select(F.lit(kind).alias("kind"), "subject", "page_no")
+
+    worklist = missing("search", inp.keywords, searches, "keyword").unionByName(
+        missing("guests", found.select("event_id").distinct(), guests, "event_id")
+    )
+    return write_table(worklist, output or run_folder(spark, "fetch_worklist"))
+
+
+def ranked_event_search(spark: SparkSession, folder: str, responses: str | None = None, output: str | None = None) -> DataFrame:
+    """Catalogue events of every log keyword in the order the search service would give them.
+
+    The order is learned from recorded searches. ``output`` gets the model (``model``, a Spark ML model for
+    later runs) and its share of pairs in order on keywords kept out of learning (``quality``).
+    """
+    out = output or run_folder(spark, "ranked_event_search")
+    inp = ResponseInputs(spark, folder, responses)
+    matches = events.search_events(inp.keywords, inp.tables.event_catalogue)
+    features = materialize(search_order.match_features(matches))
+    pairs = materialize(search_order.ordered_pairs(features, inp.found_events))
+    write_table(search_order.order_quality(pairs), f"{out}/quality")
+    model = search_order.fit_order(pairs)
+    if model:
+        model.write().overwrite().save(f"{out}/model")
+    return search_order.rank_matches(features, model)
+
+
 # --- parsing and lookups ------------------------------------------------------
 
 
@@ -219,6 +276,20 @@ def global_top_tokens(spark: SparkSession, folder: str, k: int = 100) -> DataFra
     return tokens.global_top_tokens(tokens.event_token_counts(found), k)
 
 
+def upcoming_local_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events found for a keyword that take place near its traffic within a week, per log day, city and keyword."""
+    inp = Inputs(spark, folder)
+    hits = materialize(inp.hits_with(["name", "attending_count", "start_time"]))
+    traffic = log.traffic_keywords(inp.log, inp.keyword_latest, inp.city_latest, hits.select("keyword").distinct())
+    return events.upcoming_local_events(traffic, hits)
+
+
+def distinctive_event_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that set each keyword's events apart from the other events found."""
+    inp = Inputs(spark, folder)
+    return tokens.distinctive_words(materialize(inp.hits_with([])), inp.tables.event_catalogue)
+
+
 def search_vs_recorded_hits(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     searched = events.search_events(inp.keywords, inp.tables.event_catalogue)
@@ -319,6 +390,12 @@ def trending_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return log.trending_keywords(inp.log_with_lines, inp.keyword_latest)
 
 
+def advertiser_keyword_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """What each advertiser paid per log day for impressions carrying each keyword."""
+    inp = Inputs(spark, folder)
+    return log.advertiser_keyword_spend(inp.tables.log_lines, inp.keyword_latest)
+
+
 def new_keywords_by_day(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     return log.new_keywords_by_day(inp.log, inp.keyword_latest)

@@ -477,6 +477,127 @@ FROM event_report
 """
 
 # Query name -> reference SQL.
+
+# Raw responses, told by their structure; the latest fetch counts per keyword and event.
+RESPONSES = PRELUDE + r"""
+, responses AS (
+  SELECT line, TRY_CAST(line AS JSON) AS j FROM (SELECT DISTINCT line FROM api_response_lines)
+  WHERE json_valid(line) AND json_type(line) = 'OBJECT' AND json_type(line, '$.data') = 'ARRAY'
+),
+searches AS (
+  SELECT j->>'$.keyword' AS keyword, TRY_CAST(j->>'$.page_no' AS INTEGER) AS page_no, j->'$.data[*]' AS data,
+         strptime(j->>'$.fetched_at', '%Y-%m-%dT%H:%M:%S%z') AS fetched_at, (j->>'$.paging.next') IS NOT NULL AS more
+  FROM responses WHERE json_type(j, '$.keyword') = 'VARCHAR'
+),
+guest_lists AS (
+  SELECT j->>'$.event_id' AS event_id, TRY_CAST(j->>'$.page_no' AS INTEGER) AS page_no, j->'$.data[*]' AS data,
+         (j->>'$.paging.next') IS NOT NULL AS more
+  FROM responses WHERE json_type(j, '$.event_id') = 'VARCHAR' AND coalesce(json_type(j, '$.keyword') <> 'VARCHAR', true)
+),
+search_rows AS (
+  SELECT keyword, page_no, fetched_at, e->>'$.id' AS event_id, e->>'$.description' AS description,
+         TRY_CAST(e->>'$.attending_count' AS BIGINT) AS attending_count,
+         try_strptime(e->>'$.start_time', '%Y-%m-%dT%H:%M:%S%z') AS start_time, e->>'$.place.location.city' AS city
+  FROM (SELECT keyword, page_no, fetched_at, unnest(data) AS e FROM searches)
+  WHERE e->>'$.id' IS NOT NULL AND keyword IN (SELECT keyword FROM log_keywords)
+),
+response_hits AS (
+  SELECT keyword, event_id, description, attending_count,
+         coalesce(strftime(timezone('UTC', start_time), '%Y-%m-%d'), '1990-01-01') AS day, coalesce(city, 'unknown') AS city
+  FROM search_rows QUALIFY row_number() OVER (PARTITION BY keyword, event_id ORDER BY fetched_at DESC NULLS LAST) = 1
+)
+"""
+
+EVENT_REPORT_FROM_RESPONSES_SQL = RESPONSES + r"""
+, response_words AS (
+  SELECT keyword, day, city,
+         unnest(regexp_split_to_array(regexp_replace(description, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]+')) AS token
+  FROM response_hits
+  WHERE regexp_matches(description,
+    '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]')
+),
+response_ranks AS (
+  SELECT keyword, day, city, token, count(*)::BIGINT AS n,
+         row_number() OVER (PARTITION BY keyword, day, city ORDER BY count(*) DESC, token) AS rank
+  FROM response_words GROUP BY keyword, day, city, token
+)
+SELECT v.keyword, v.day, v.city, v.total_visitors, coalesce(t.top_tokens, []) AS top_tokens
+FROM (SELECT keyword, day, city, sum(coalesce(attending_count, 0))::BIGINT AS total_visitors
+      FROM response_hits GROUP BY ALL) v
+LEFT JOIN (SELECT keyword, day, city, list({'token': token, 'n': n} ORDER BY rank) AS top_tokens
+           FROM response_ranks WHERE rank <= 10 GROUP BY ALL) t USING (keyword, day, city)
+"""
+
+GUEST_COUNTS_FROM_RESPONSES_SQL = RESPONSES + r"""
+, guests AS (
+  SELECT event_id, g->>'$.id' AS attendee_id, g->>'$.name' AS attendee_name
+  FROM (SELECT event_id, unnest(data) AS g FROM guest_lists) WHERE json_type(g) <> 'NULL'
+),
+counted AS (
+  SELECT attendee_id, attendee_name, count(*)::BIGINT AS occurrences
+  FROM response_hits JOIN guests USING (event_id) GROUP BY ALL
+)
+SELECT row_number() OVER (ORDER BY occurrences DESC, attendee_id ASC NULLS FIRST, attendee_name ASC NULLS FIRST)::BIGINT AS rank,
+       attendee_id, attendee_name, occurrences
+FROM counted
+"""
+
+FETCH_WORKLIST_SQL = RESPONSES + r"""
+, subjects AS (
+  SELECT 'search' AS kind, keyword AS subject FROM log_keywords
+  UNION SELECT 'guests', event_id FROM search_rows WHERE page_no IS NOT NULL
+),
+pages AS (
+  SELECT 'search' AS kind, keyword AS subject, page_no, bool_and(more) AS more FROM searches WHERE page_no IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'guests', event_id, page_no, bool_and(more) FROM guest_lists WHERE page_no IS NOT NULL GROUP BY ALL
+),
+ends AS (SELECT kind, subject, max(page_no) AS last, arg_max(more, page_no) AS more FROM pages GROUP BY ALL),
+expected AS (
+  SELECT kind, subject, unnest(range(0, coalesce(last + CASE WHEN more THEN 1 ELSE 0 END, 0) + 1))::INTEGER AS page_no
+  FROM subjects LEFT JOIN ends USING (kind, subject)
+)
+SELECT kind, subject, page_no FROM expected ANTI JOIN pages USING (kind, subject, page_no)
+"""
+
+UPCOMING_LOCAL_EVENTS_SQL = PRELUDE + r"""
+, traffic AS (
+  SELECT DISTINCT day, city, keyword, TRY_CAST(try_strptime(day, '%Y%m%d') AS DATE) AS date
+  FROM (SELECT day, city, unnest(keywords) AS keyword FROM enriched WHERE city IS NOT NULL)
+  WHERE regexp_full_match(day, '[0-9]{8}')
+)
+SELECT t.day, t.city, t.keyword, h.event_id, h.name,
+       (CAST(timezone('UTC', h.start_time) AS DATE) - t.date)::INTEGER AS days_ahead, h.attending_count
+FROM traffic t JOIN hits h ON t.keyword = h.keyword AND t.city = regexp_extract(h.city, '^[^ \t\n\x0B\f\r]*')
+WHERE h.start_time IS NOT NULL AND h.city <> 'unknown' AND CAST(timezone('UTC', h.start_time) AS DATE) - t.date BETWEEN 0 AND 6
+"""
+
+DISTINCTIVE_EVENT_WORDS_SQL = PRELUDE + r"""
+, event_terms AS (
+  SELECT event_id, unnest(list_distinct(list_transform(regexp_extract_all(description, '[\p{L}\p{Nd}]+'), lambda t: lower(t)))) AS term
+  FROM event_catalogue WHERE event_id IN (SELECT event_id FROM hits)
+),
+found_in AS (SELECT term, count(*) AS df, (SELECT count(DISTINCT event_id) FROM event_terms) AS n FROM event_terms GROUP BY term),
+scored AS (
+  SELECT keyword, term, count(*)::BIGINT AS events, round(count(*) * ln(any_value(n) / any_value(df)), 6) AS score
+  FROM hits JOIN event_terms USING (event_id) JOIN found_in USING (term) GROUP BY keyword, term
+)
+SELECT keyword, row_number() OVER (PARTITION BY keyword ORDER BY score DESC, term)::BIGINT AS rank, term, events, score
+FROM scored QUALIFY rank <= 10
+"""
+
+ADVERTISER_KEYWORD_SPEND_SQL = PRELUDE + r"""
+, impressions AS (
+  SELECT DISTINCT line, day, keywords, regexp_extract(rtrim(line, e' \t\n\x0B\f\r'), '[^ \t\n\x0B\f\r]+$') AS advertiser_id,
+         regexp_extract(rtrim(line, e' \t\n\x0B\f\r'), '([^ \t\n\x0B\f\r]+)[ \t\n\x0B\f\r]+[^ \t\n\x0B\f\r]+[ \t\n\x0B\f\r]+[^ \t\n\x0B\f\r]+$', 1) AS price
+  FROM enriched WHERE keywords IS NOT NULL
+)
+SELECT day, advertiser_id, keyword, count(*)::BIGINT AS lines,
+       sum(CASE WHEN regexp_full_match(price, '[0-9]+') THEN coalesce(TRY_CAST(price AS BIGINT), 0) ELSE 0 END)::BIGINT AS paid
+FROM (SELECT day, advertiser_id, price, unnest(keywords) AS keyword FROM impressions)
+GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
     "parse_keyword_dictionary": PARSE_KEYWORD_DICTIONARY_SQL,
     "keyword_dictionary_latest": KEYWORD_DICTIONARY_LATEST_SQL,
@@ -529,4 +650,10 @@ REFERENCE_SQL = {
     "keyword_traffic_event_coverage": KEYWORD_TRAFFIC_EVENT_COVERAGE_SQL,
     "keyword_report_text_export": KEYWORD_REPORT_TEXT_EXPORT_SQL,
     "event_report_text_export": EVENT_REPORT_TEXT_EXPORT_SQL,
+    "event_report_from_responses": EVENT_REPORT_FROM_RESPONSES_SQL,
+    "guest_counts_from_responses": GUEST_COUNTS_FROM_RESPONSES_SQL,
+    "fetch_worklist": FETCH_WORKLIST_SQL,
+    "upcoming_local_events": UPCOMING_LOCAL_EVENTS_SQL,
+    "distinctive_event_words": DISTINCTIVE_EVENT_WORDS_SQL,
+    "advertiser_keyword_spend": ADVERTISER_KEYWORD_SPEND_SQL,
 }

@@ -68,4 +68,5 @@ TABLE_SCHEMAS = {
     "event_catalogue": EVENT_CATALOGUE,
     "event_pages": EVENT_PAGES,
     "attendee_pages": ATTENDEE_PAGES,
+    "api_response_lines": TEXT_LINES,
 }

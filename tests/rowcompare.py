@@ -14,6 +14,7 @@ TABLES = [
     "event_catalogue",
     "event_pages",
     "attendee_pages",
+    "api_response_lines",
 ]
 
 
