@@ -13,53 +13,18 @@ from pyspark.sql import types as T
 
 from tagtrail.config import materialize
 from tagtrail.operators import events, log
-from tagtrail.plans.versioned import VersionedTable
+from tagtrail.plans.stored import DAY_CITY_KEYWORDS, HITS
 from tagtrail.sources.pages import read_event_pages
 
-STORED_HITS = T.StructType(
-    [
-        T.StructField("keyword", T.StringType()),
-        T.StructField("event_id", T.StringType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("attending_count", T.LongType()),
-        T.StructField("start_time", T.TimestampType()),
-        T.StructField("city", T.StringType()),
-    ]
-)
-
-DAY_CITY_KEYWORDS = T.StructType(
-    [
-        T.StructField("day", T.StringType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("keywords", T.ArrayType(T.StringType())),
-    ]
-)
-
 DONE_FILES = T.StructType([T.StructField("source_file", T.StringType())])
 # Files whose path names no arrival day are merged together under this name.
 NO_DAY = "none"
 
 
-def hits_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, STORED_HITS)
-
-
-def merge_hits(stored: DataFrame, batch_hits: DataFrame) -> DataFrame:
-    """Per (keyword, event_id) keep the latest fetch; on equal fetch times the stored row stays."""
-    ranked = stored.withColumn("_stored", F.lit(1)).unionByName(batch_hits.withColumn("_stored", F.lit(0)))
-    cols = [f.name for f in STORED_HITS.fields if f.name not in ("keyword", "event_id")]
-    latest = F.max_by(F.struct(*cols), F.struct("fetched_at", "_stored")).alias("h")
-    return ranked.groupBy("keyword", "event_id").agg(latest).select("keyword", "event_id", "h.*")
-
-
 def upsert_hits(spark: SparkSession, pages_batch: DataFrame, keywords: DataFrame, root: str) -> DataFrame:
-    """Merge one batch of search pages into the stored hits of the log keywords; returns all stored hits."""
-    table = hits_table(spark, root)
-    batch_hits = events.latest_page_hits(read_event_pages(pages_batch), keywords)
-    table.merge(batch_hits, merge_hits)
-    return table.read()
+    """Add one batch of search pages to the stored hits of the log keywords; returns all stored hits."""
+    HITS.append(events.latest_page_hits(read_event_pages(pages_batch), keywords), root)
+    return HITS.read(spark, root)
 
 
 def stored_hits_view(stored: DataFrame, pattern: str = "yyyy-MM-dd") -> DataFrame:
@@ -67,14 +32,6 @@ def stored_hits_view(stored: DataFrame, pattern: str = "yyyy-MM-dd") -> DataFram
     return events.with_event_keys(stored, pattern).select(*events.HIT_COLUMNS)
 
 
-def merge_day_city_keywords(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Sorted union of stored and new keyword sets per (day, city); new groups are inserted."""
-    both = stored.unionByName(new)
-    return both.groupBy("day", "city").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("keywords")))).alias("keywords")
-    )
-
-
 def merge_arrival_day(
     spark: SparkSession, day_lines: DataFrame, keyword_latest: DataFrame, city_latest: DataFrame, root: str, arrival_day: str
 ) -> DataFrame:
@@ -90,10 +47,9 @@ def merge_arrival_day(
 def _merge_parsed(
     spark: SparkSession, combos: DataFrame, files: DataFrame, keyword_latest: DataFrame, city_latest: DataFrame, root: str, arrival_day: str
 ) -> DataFrame:
-    table = VersionedTable(spark, f"{root}/table", DAY_CITY_KEYWORDS)
-    table.merge(log.keywords_by_day_city(combos, keyword_latest, city_latest), merge_day_city_keywords)
+    DAY_CITY_KEYWORDS.append(log.keywords_by_day_city(combos, keyword_latest, city_latest), f"{root}/table")
     files.write.mode("append").parquet(f"{root}/done/arrival_day={arrival_day}")
-    return table.read()
+    return DAY_CITY_KEYWORDS.read(spark, f"{root}/table")
 
 
 def done_days(spark: SparkSession, root: str) -> set[str]:
@@ -144,4 +100,4 @@ def merge_arrival_days(
         for day in order:
             in_day = F.col("arrival_day") == day
             _merge_parsed(spark, combos.where(in_day).drop("arrival_day"), files.where(in_day).select("source_file"), keyword_latest, city_latest, root, day)
-    return VersionedTable(spark, f"{root}/table", DAY_CITY_KEYWORDS).read()
+    return DAY_CITY_KEYWORDS.read(spark, f"{root}/table")

@@ -2,62 +2,24 @@
 
 Each builder takes a streaming DataFrame of input rows plus static lookup
 tables and starts a query whose progress lives in ``checkpoint``. Results
-are merged into versioned tables (:mod:`tagtrail.plans.versioned`) from
-``foreachBatch``; a merge replaces rows by key with values that are either
-taken from the query's own state or recomputed from stored tables, so a
-micro-batch replayed after a failure writes the same rows again instead of
-counting twice. Quarantined lines go to a file sink, which commits each
+are appended to stored tables (:mod:`tagtrail.plans.stored`) from
+``foreachBatch``. Their rows merge by key when read, so a micro-batch replayed
+after a failure adds the same rows again instead of counting twice. Quarantined lines go to a file sink, which commits each
 micro-batch exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtrail.operators import attendees, events, log
-from tagtrail.plans.incremental import DAY_CITY_KEYWORDS, hits_table, merge_hits, stored_hits_view
-from tagtrail.plans.versioned import VersionedTable
+from tagtrail.plans.stored import DAY_CITY_KEYWORDS, FIRST_DAYS, GUEST_COUNTS, HITS, StoredTable
 from tagtrail.sources.pages import read_event_pages
 
-FIRST_DAYS = T.StructType([T.StructField("keyword", T.StringType()), T.StructField("first_day", T.StringType())])
-
-GUEST_COUNTS = T.StructType(
-    [
-        T.StructField("attendee_id", T.StringType()),
-        T.StructField("attendee_name", T.StringType()),
-        T.StructField("occurrences", T.LongType()),
-    ]
-)
-
-VISITORS = T.StructType(
-    [
-        T.StructField("keyword", T.StringType()),
-        T.StructField("day", T.StringType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("total_visitors", T.LongType()),
-    ]
-)
-
-
-def _same_keys(keys: list[str], left: DataFrame, right: DataFrame) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def replace_rows(table: VersionedTable, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge so that the batch rows replace the stored rows with equal keys (nulls equal)."""
-
-    def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
-        kept = stored.join(new, _same_keys(keys, stored, new), "left_anti")
-        return kept.unionByName(new.select(*stored.columns))
-
-    return table.merge(batch, replaced)
+def _appender(table: StoredTable, path: str):
+    return lambda batch, epoch: table.append(batch, path)
 
 
 def _start(frame, checkpoint: str, output_mode: str, handler, trigger: dict | None) -> StreamingQuery:
@@ -91,18 +53,13 @@ def keywords_by_day_city_stream(
     """Keep the keywords-by-day-and-city table current as log lines arrive.
 
     The query's state holds each (day, city) group's keyword set; every
-    micro-batch writes the groups it changed over the stored ones.
+    micro-batch adds the groups it changed.
     """
     parsed = log.parse_log_lines(lines)
     named = parsed.join(city_latest, "city_id", "left").join(keyword_latest, "tags_id", "left")
     pairs = named.select("day", "city", F.explode_outer("keywords").alias("keyword"))
     sets = pairs.groupBy("day", "city").agg(F.array_sort(F.collect_set("keyword")).alias("keywords"))
-    table = VersionedTable(lines.sparkSession, table_root, DAY_CITY_KEYWORDS)
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        replace_rows(table, batch, ["day", "city"])
-
-    return _start(sets, checkpoint, "update", merge, trigger)
+    return _start(sets, checkpoint, "update", _appender(DAY_CITY_KEYWORDS, table_root), trigger)
 
 
 def first_keyword_days_stream(
@@ -118,12 +75,7 @@ def first_keyword_days_stream(
     firsts = per_set.select(F.explode("keywords").alias("keyword"), "day").groupBy("keyword").agg(
         F.min("day").alias("first_day")
     )
-    table = VersionedTable(lines.sparkSession, table_root, FIRST_DAYS)
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        replace_rows(table, batch, ["keyword"])
-
-    return _start(firsts, checkpoint, "update", merge, trigger)
+    return _start(firsts, checkpoint, "update", _appender(FIRST_DAYS, table_root), trigger)
 
 
 def attendee_counts_stream(
@@ -145,36 +97,18 @@ def attendee_counts_stream(
     entries = guests.select("event_id", F.col("g.id").alias("attendee_id"), F.col("g.name").alias("attendee_name"))
     weighted = entries.join(attendees.hit_weights(hits), "event_id")
     counts = weighted.groupBy("attendee_id", "attendee_name").agg(F.sum("w").alias("occurrences"))
-    table = VersionedTable(pages.sparkSession, table_root, GUEST_COUNTS)
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        replace_rows(table, batch, ["attendee_id", "attendee_name"])
-
-    return _start(counts, checkpoint, "update", merge, trigger)
+    return _start(counts, checkpoint, "update", _appender(GUEST_COUNTS, table_root), trigger)
 
 
-def visitors_stream(
-    pages: DataFrame,
-    keywords: DataFrame,
-    table_root: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    pattern: str = "yyyy-MM-dd",
+def page_hits_stream(
+    pages: DataFrame, keywords: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep visitor totals per keyword, event day and city current as search pages arrive.
+    """Keep the hits of the log keywords current as search pages arrive.
 
-    Each micro-batch upserts its (keyword, event) pairs into a stored hits
-    table (latest fetch wins, so a pair counts once however often it
-    repeats), then recomputes the totals of the buckets it touched. Both tables
-    are dealt by keyword, so a bucket of totals follows from one of hits.
+    Visitor totals are sums over the stored hits. There, a keyword and event count once however often they are fetched.
     """
-    spark = pages.sparkSession
-    stored_hits = hits_table(spark, f"{table_root}/hits")
-    totals = VersionedTable(spark, f"{table_root}/visitors", VISITORS)
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        changed = stored_hits.merge(events.latest_page_hits(read_event_pages(batch), keywords), merge_hits)
-        fresh = events.visitors_by_keyword_day_city(stored_hits_view(changed, pattern))
-        totals.merge(fresh, lambda stored, new: new)
+    def append(batch: DataFrame, epoch: int) -> None:
+        HITS.append(events.latest_page_hits(read_event_pages(batch), keywords), table_root)
 
-    return _start(pages, checkpoint, "append", merge, trigger)
+    return _start(pages, checkpoint, "append", append, trigger)

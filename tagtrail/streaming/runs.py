@@ -4,7 +4,7 @@ The jobs read their input table as a file stream with an ``availableNow``
 trigger, the way a scheduled streaming job catches up: new files in the
 input folder are picked up by the next run, and the checkpoint under
 ``output`` makes a rerun continue where the last one stopped. Every micro-batch
-takes up to ``files_per_batch`` files; each one costs a merge into the stored table.
+takes up to ``files_per_batch`` files; each one adds files to the stored table.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail.config import materialize, run_folder
-from tagtrail.plans.incremental import DAY_CITY_KEYWORDS
+from tagtrail.operators.events import visitors_by_keyword_day_city
+from tagtrail.plans.incremental import stored_hits_view
 from tagtrail.plans.inputs import Inputs
-from tagtrail.plans.versioned import VersionedTable
+from tagtrail.plans.stored import DAY_CITY_KEYWORDS, FIRST_DAYS, GUEST_COUNTS, HITS
 from tagtrail.sources.tables import FILES_PER_BATCH
 from tagtrail.streaming import jobs as stream
 
@@ -31,7 +32,7 @@ def streaming_keywords_by_day_city(spark: SparkSession, folder: str, output: str
     side = stream.log_quarantine_stream(lines, f"{root}/quarantine", f"{root}/_checkpoints/quarantine")
     report.awaitTermination()
     side.awaitTermination()
-    return VersionedTable(spark, f"{root}/report", DAY_CITY_KEYWORDS).read()
+    return DAY_CITY_KEYWORDS.read(spark, f"{root}/report")
 
 
 def streaming_distinct_keywords(spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -42,7 +43,7 @@ def streaming_distinct_keywords(spark: SparkSession, folder: str, output: str |
         inp.tables.stream("bid_log_lines", files_per_batch), materialize(inp.keyword_latest), f"{root}/table", f"{root}/_checkpoint"
     )
     query.awaitTermination()
-    return VersionedTable(spark, f"{root}/table", stream.FIRST_DAYS).read()
+    return FIRST_DAYS.read(spark, f"{root}/table")
 
 
 def streaming_log_quarantine(spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -64,15 +65,15 @@ def streaming_attendee_counts(spark: SparkSession, folder: str, output: str | No
         inp.tables.stream("attendee_pages", files_per_batch), hits, f"{root}/table", f"{root}/_checkpoint"
     )
     query.awaitTermination()
-    return VersionedTable(spark, f"{root}/table", stream.GUEST_COUNTS).read()
+    return GUEST_COUNTS.read(spark, f"{root}/table")
 
 
 def streaming_visitors_by_keyword_day_city(spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Visitor totals per keyword, event day and city kept current as search pages stream in."""
     root = output or run_folder(spark, "streaming_visitors_by_keyword_day_city")
     inp = Inputs(spark, folder)
-    query = stream.visitors_stream(
-        inp.tables.stream("event_pages", files_per_batch), materialize(inp.keywords), root, f"{root}/_checkpoint"
+    query = stream.page_hits_stream(
+        inp.tables.stream("event_pages", files_per_batch), inp.keywords, f"{root}/hits", f"{root}/_checkpoint"
     )
     query.awaitTermination()
-    return VersionedTable(spark, f"{root}/visitors", stream.VISITORS).read()
+    return visitors_by_keyword_day_city(stored_hits_view(HITS.read(spark, f"{root}/hits")))

@@ -6,14 +6,13 @@ import glob
 import os
 import shutil
 
-import pytest
 from pyspark.sql import functions as F
 
 from tagtrail.config import materialize
 from tagtrail.operators import log as logops
 from tagtrail.plans import incremental, reports
 from tagtrail.plans.inputs import Inputs
-from tagtrail.plans.versioned import VersionedTable
+from tagtrail.plans.stored import DAY_CITY_KEYWORDS, FIRST_DAYS, GUEST_COUNTS, HITS
 from tagtrail.sources.schemas import TABLE_SCHEMAS, TEXT_LINES
 from tagtrail.sources.tables import TableFolder
 from tagtrail.streaming import jobs as stream
@@ -48,7 +47,7 @@ def test_stream_restart_adds_late_lines_once(spark, tmp_path):
     write_lines(spark, incoming, rest)
     run()
     run()
-    got = as_rows(VersionedTable(spark, str(tmp_path / "report"), incremental.DAY_CITY_KEYWORDS).read())
+    got = as_rows(DAY_CITY_KEYWORDS.read(spark, str(tmp_path / "report")))
     assert got == as_rows(reports.keywords_by_day_city(inp))
     quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
     assert quarantined.count() == 1 and quarantined.first().reason == "too_few_tokens"
@@ -64,7 +63,7 @@ def test_stream_counts_repeated_pages_once(spark, tmp_path):
         spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(incoming)
     pages = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(incoming)
     stream.attendee_counts_stream(pages, hits, str(tmp_path / "t"), str(tmp_path / "cp")).awaitTermination()
-    got = {tuple(r[:2]): r[2] for r in VersionedTable(spark, str(tmp_path / "t"), stream.GUEST_COUNTS).read().collect()}
+    got = {tuple(r[:2]): r[2] for r in GUEST_COUNTS.read(spark, str(tmp_path / "t")).collect()}
     assert got == {("u1", "Alex"): 3, ("u2", "Sam"): 2, ("u3", "Alex"): 2}
 
 
@@ -83,25 +82,17 @@ def test_daily_merge_in_any_order_and_twice(spark, tmp_path):
     assert as_rows(result) == as_rows(reports.keywords_by_day_city(inp))
 
 
-def test_merges_leave_other_buckets_alone_and_never_undo_each_other(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"), stream.FIRST_DAYS)
-    rows = lambda *pairs: spark.createDataFrame(list(pairs), stream.FIRST_DAYS)
-    assert table.read().count() == 0 and table.merge(rows(), lambda old, new: new).count() == 0
-    stream.replace_rows(table, rows(*[(f"k{i}", "1") for i in range(20)], (None, "1")), ["keyword"])
-    before = table.bucket_folders(1)
-    stream.replace_rows(table, rows(("k3", "0"), (None, "0")), ["keyword"])
-    after = table.bucket_folders(2)
-    assert before.keys() == after.keys() and 1 <= sum(before[b] != after[b] for b in before) <= 2
-    expected = {**{f"k{i}": "1" for i in range(20)}, "k3": "0", None: "0"}
-    assert dict(tuple(r) for r in table.read().collect()) == expected and table.read().count() == 21
-
-    def overtaken(stored, new):
-        stream.replace_rows(table, rows(("k5", "5")), ["keyword"])
-        return new
-
-    with pytest.raises(RuntimeError, match="another merge"):
-        table.merge(rows(("k6", "6")), overtaken)
-    assert dict(tuple(r) for r in table.read().collect()) == expected | {"k5": "5"}
+def test_appends_write_only_their_changes_and_merge_when_read(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "keyword string, first_day string").coalesce(1)
+    assert FIRST_DAYS.read(spark, path).count() == 0
+    FIRST_DAYS.append(rows(*[(f"k{i}", "1") for i in range(20)], (None, "1")), path)
+    before = set(glob.glob(f"{path}/*.parquet"))
+    for _ in range(2):
+        FIRST_DAYS.append(rows(("k3", "0"), (None, "0"), ("k4", "2")), path)
+    added = set(glob.glob(f"{path}/*.parquet")) - before
+    assert before < before | added and [spark.read.parquet(f).count() for f in added] == [3, 3]
+    assert dict(tuple(r) for r in FIRST_DAYS.read(spark, path).collect()) == {**{f"k{i}": "1" for i in range(20)}, "k3": "0", None: "0"}
 
 
 def test_hits_upsert_newest_fetch_wins_and_repeats_change_nothing(spark, tmp_path):
@@ -116,7 +107,7 @@ def test_hits_upsert_newest_fetch_wins_and_repeats_change_nothing(spark, tmp_pat
     pages = inp.tables.event_pages
     incremental.upsert_hits(spark, pages, keywords, root)
     incremental.upsert_hits(spark, pages, keywords, root)
-    stored = {(r.keyword, r.event_id): r.attending_count for r in incremental.hits_table(spark, root).read().collect()}
+    stored = {(r.keyword, r.event_id): r.attending_count for r in HITS.read(spark, root).collect()}
     assert stored == {("food", "e1"): 99, ("jazz", "e1"): 10, ("jazz", "e2"): 5, ("run", "e3"): 2}
 
 
