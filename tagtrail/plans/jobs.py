@@ -23,7 +23,7 @@ from tagtrail.plans.inputs import Inputs, ResponseInputs
 from tagtrail.plans.sinks import event_report_lines, keyword_report_lines, register_view, write_table, write_text
 from tagtrail.sources.pages import read_attendee_pages as flatten_attendee_pages
 from tagtrail.sources.pages import read_event_pages as flatten_event_pages
-from tagtrail.sources.tables import TextFolders
+from tagtrail.sources.tables import TableFolder, TextFolders
 
 # --- end-to-end reports -------------------------------------------------------
 
@@ -35,9 +35,14 @@ def daily_city_keywords_report(spark: SparkSession, folder: str, output: str | N
 
 
 def keywords_report_from_text_files(spark: SparkSession, log: str, keywords: str, cities: str, output: str | None = None) -> DataFrame:
-    """The distinct keywords per log day and city name, from folders of raw text files."""
+    """The distinct keywords per log day and city name, from folders of raw text files.
+
+    ``output`` gets the ``report`` and, beside it, the ``malformed_lines`` with their place and the reason.
+    """
+    out = output or run_folder(spark, "keywords_report_from_text_files")
     inp = Inputs(spark, "", tables=TextFolders(spark, "", log, keywords, cities))
-    return write_table(reports.keywords_by_day_city(inp), output or run_folder(spark, "keywords_report_from_text_files"))
+    write_table(malformed_lines(inp.tables), f"{out}/malformed_lines")
+    return write_table(reports.keywords_by_day_city(inp), f"{out}/report")
 
 
 def keyword_event_report_from_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -93,10 +98,8 @@ def event_report_text_export(spark: SparkSession, folder: str, output: str | Non
     return write_text(event_report_lines(report), out)
 
 
-def quarantine_malformed_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Every rejected line of the log and both dictionaries with its reason, written as a table."""
-    out = output or run_folder(spark, "quarantine_malformed_lines")
-    t = Inputs(spark, folder).tables
+def malformed_lines(t: TableFolder) -> DataFrame:
+    """source, source_file, line_no, line, reason of the lines of the log and both dictionaries that are rejected."""
     cols = ["source", "source_file", "line_no", "line", "reason"]
     rejected_dicts = [
         dictionaries.classify_keyword_dictionary(t.keyword_dict_lines).withColumn("source", F.lit("keyword_dict")),
@@ -105,7 +108,12 @@ def quarantine_malformed_lines(spark: SparkSession, folder: str, output: str | N
     result = log.rejected_log_lines(t.log_lines)
     for d in rejected_dicts:
         result = result.unionByName(d.where(F.col("reason").isNotNull()).select(*cols))
-    return write_table(result, out)
+    return result
+
+
+def quarantine_malformed_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every rejected line of the log and both dictionaries with its reason, written as a table."""
+    return write_table(malformed_lines(Inputs(spark, folder).tables), output or run_folder(spark, "quarantine_malformed_lines"))
 
 
 # --- raw responses ------------------------------------------------------------

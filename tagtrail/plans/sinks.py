@@ -19,9 +19,9 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def write_text(lines: DataFrame, path: str) -> DataFrame:
     """Write the ``line`` column as text files in folder ``path`` and return the lines read back.
 
-    A line break within a value is written as a space, so every row stays one line.
+    A carriage return or line feed within a value is written as a space, so every row stays one line.
     """
-    lines.select(F.regexp_replace("line", r"\R", " ").alias("line")).write.mode("overwrite").text(path)
+    lines.select(F.regexp_replace("line", r"\r\n|\r|\n", " ").alias("line")).write.mode("overwrite").text(path)
     return lines.sparkSession.read.text(path).select(F.col("value").alias("line"))
 
 

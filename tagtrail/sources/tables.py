@@ -94,14 +94,13 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _json_lines(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """``line, page``: each text line and its page, null where the line is not valid JSON of that kind."""
+    """``line, page``: each text line and its page, null where the line is no JSON with the page's subject and data."""
     schema = TABLE_SCHEMAS[{"event": "event_pages", "attendee": "attendee_pages"}[kind]]
     marked = StructType([*schema.fields, StructField("_malformed", StringType())])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
     page = F.from_json("value", marked, options)
-    return spark.read.text(path).where(F.trim("value") != "").select(
-        F.col("value").alias("line"), F.when(page["_malformed"].isNull(), page).alias("page")
-    )
+    whole = page["_malformed"].isNull() & page[schema.fieldNames()[0]].isNotNull() & page["data"].isNotNull()
+    return spark.read.text(path).where(F.trim("value") != "").select(F.col("value").alias("line"), F.when(whole, page).alias("page"))
 
 
 def read_json_pages(spark: SparkSession, path: str, kind: str) -> DataFrame:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tagtrail.functions.dates import LEGACY_DAY_PATTERN, utc_day
 from tagtrail.operators import log
 from tagtrail.operators.graphs import connected_components
-from tagtrail.plans import incremental
+from tagtrail.plans import incremental, jobs
 from tagtrail.plans.sinks import write_text
 from tagtrail.sources.tables import malformed_json_pages, read_json_pages
 
+import golden
+
 
 def test_day_keys_do_not_depend_on_clock_changes(spark):
     # 00:30 and 01:30 UTC on the day the clocks go back in Chisinau.
@@ -60,18 +62,30 @@ def test_late_and_undated_files_are_merged(spark, scratch):
 
 
 def test_malformed_json_pages_are_set_aside(spark, tmp_path):
-    # Made up for the test: the second page is cut off.
+    # Made up for the test: the second page is cut off, the last two are an error answer and a page without data.
     page = {"keyword": "tea", "page_no": 0, "fetched_at": "2026-10-01T00:00:00Z", "data": []}
-    (tmp_path / "pages.jsonl").write_text(json.dumps(page) + '\n{"keyword": "te\n' + json.dumps(page | {"page_no": 1}) + "\n")
+    (tmp_path / "pages.jsonl").write_text(json.dumps(page) + '\n{"keyword": "te\n' + json.dumps(page | {"page_no": 1}) + '\n{"error": {}}\n{"keyword": "tea"}\n')
     assert [r.page_no for r in read_json_pages(spark, str(tmp_path), "event").orderBy("page_no").collect()] == [0, 1]
-    assert [r.line for r in malformed_json_pages(spark, str(tmp_path), "event").collect()] == ['{"keyword": "te']
+    assert [r.line for r in malformed_json_pages(spark, str(tmp_path), "event").collect()] == ['{"keyword": "te', '{"error": {}}', '{"keyword": "tea"}']
 
 
 def test_written_lines_stay_one_per_row(spark, scratch):
-    lines = spark.createDataFrame([("a\nb",), ("c\r\nd",), ("e",)], "line string")
-    assert sorted(r.line for r in write_text(lines, f"{scratch}/t").collect()) == ["a b", "c d", "e"]
+    lines = spark.createDataFrame([("a\nb",), ("c\r\nd",), ("e\u2028\x0bf\x85",)], "line string")
+    assert sorted(r.line for r in write_text(lines, f"{scratch}/t").collect()) == ["a b", "c d", "e\u2028\x0bf\x85"]
 
 
 def test_start_times_before_1970(spark):
     early = spark.createDataFrame([(dt.datetime(1969, 12, 31, 23, 5, tzinfo=dt.timezone.utc),)], "t timestamp")
     assert early.select(utc_day(F.col("t"))).first()[0] == "1969-12-31"
+
+
+def test_report_from_text_files_sets_lines_aside(spark, tmp_path, scratch):
+    for name, rows in {"log": golden.LOG_LINES, "keywords": golden.KEYWORD_LINES, "cities": golden.CITY_LINES}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.txt").write_text("\n".join(r[2] for r in rows))
+    report = jobs.keywords_report_from_text_files(spark, *(str(tmp_path / n) for n in ("log", "keywords", "cities")), output=scratch)
+    tables = golden.write_tables(spark, str(tmp_path / "tables"))
+    expected = jobs.daily_city_keywords_report(spark, tables)
+    assert sorted(map(repr, report.collect())) == sorted(map(repr, expected.collect())) and report.count() == 4
+    aside = spark.read.parquet(f"{scratch}/malformed_lines").collect()
+    assert sorted(r.line for r in aside) == ["12x9 broken ON", "too short line", "x17 Nowhere 3"]
