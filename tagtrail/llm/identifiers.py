@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from string import ascii_letters, digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,8 +25,11 @@ from tagtrail.llm.rows import map_texts
 
 KINDS = ("email", "ip", "card", "phone")
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An e-mail address is one or more of these characters, an @ and a domain.
+_LOCAL_CHARS = ascii_letters + digits + "._%+-"
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# Tried only where a run of digits begins, since its other digits would fail alike.
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
@@ -53,7 +57,8 @@ DIGIT_WORDS = {
 _DIGIT_WORD = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
 _PLUS = rf"\bplus\s+(?={_DIGIT_WORD}\b|[0-9])"
 _AT_WORD, _DOT_WORD = "(?:at|arroba)", "(?:dot|punkt|point|punto)"
-_BRACKETED = r"\s*[\[({{<]\s*{}\s*[\])}}>]\s*"
+# Leading blanks are tried from the first one only.
+_BRACKETED = r"(?:(?<!\s)\s++)?[\[({{<]\s*{}\s*[\])}}>]\s*"
 
 # What the transducer rewrites; the name of the group that matched says how.
 _DISGUISES = re.compile(
@@ -87,23 +92,37 @@ _ALIKE_HINT = re.compile(f"[{re.escape(''.join(_LOOK_ALIKES))}{_INVISIBLE}\u0130
 Span = tuple[str, int, int]
 
 
-def _luhn(digits: str) -> bool:
-    doubled = [sum(divmod(2 * int(d), 10)) for d in digits[-2::-2]]
-    return (sum(doubled) + sum(map(int, digits[-1::-2]))) % 10 == 0
+def _luhn(number: str) -> bool:
+    doubled = [sum(divmod(2 * int(d), 10)) for d in number[-2::-2]]
+    return (sum(doubled) + sum(map(int, number[-1::-2]))) % 10 == 0
+
+
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of e-mail addresses, found from each @, so that no character is looked at for more than two of them."""
+    free = 0
+    at = text.find("@")
+    while at >= 0:
+        before = text[free:at]
+        local = len(before) - len(before.rstrip(_LOCAL_CHARS))
+        domain = _DOMAIN.match(text, at + 1) if local else None
+        if domain:
+            yield at - local, domain.end()
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
 
 
 def plain_spans(text: str) -> list[Span]:
     """Identifiers by the plain patterns, by kind and then start; matches that fail their check are dropped."""
     spans: list[Span] = []
     if "@" in text:
-        spans += [("email", *m.span()) for m in _EMAIL.finditer(text)]
+        spans += [("email", *span) for span in _emails(text)]
     if not _DIGIT.search(text):
         return spans
     if "." in text:
         spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
     for match in _CARD.finditer(text):
-        digits = _NOT_DIGIT.sub("", match[0]) if match.end() - match.start() >= 13 else ""
-        if 13 <= len(digits) <= 19 and _luhn(digits):
+        number = _NOT_DIGIT.sub("", match[0]) if match.end() - match.start() >= 13 else ""
+        if 13 <= len(number) <= 19 and _luhn(number):
             spans.append(("card", *match.span()))
     if "+" in text:
         spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_NOT_DIGIT.sub("", m[0])) <= 15]

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from tagtrail.config import run_folder
+
 # Without weights of one's own, a source weighs its number of documents to this power.
 SMOOTHING = 0.7
 
@@ -61,23 +63,25 @@ def source_rates(docs: DataFrame, weights: DataFrame | None = None, total: float
     return weighted.join(F.broadcast(sums)).select("source", "n_docs", rate.alias("rate"))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None, total: float | None = None, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame | None = None, total: float | None = None, seed: int = 17, copy: str = "copy") -> DataFrame:
     """Documents repeated to the target weights of their sources, in hashed order.
 
     Keeps all columns of ``docs`` and adds ``copy`` (0 for the first). Rows repeated in ``docs`` draw the same
     count. Empty input gives no rows; null ids and texts are values like others.
     """
-    steps = source_rates(docs, weights, total).select(F.col("source").alias("_source"), poisson_steps("rate").alias("_steps"))
-    draw = hashed_unit("doc_id", F.length("text"), seed=seed)
+    spark, path = docs.sparkSession, run_folder(docs.sparkSession, "source_rates")
+    # Written, the rates have a known size. As they are few, Spark sends them to the documents, which then move only once.
+    source_rates(docs, weights, total).select(F.col("source").alias("_source"), poisson_steps("rate").alias("_steps")).write.parquet(path)
+    steps = spark.read.parquet(path)
     counted = (
-        docs.drop("copy").withColumn("_draw", draw)
+        docs.drop(copy).withColumn("_print", F.xxhash64("doc_id", "text")).withColumn("_draw", hashed_unit("_print", seed=seed))
         .join(steps, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("_copies", F.size(F.filter("_steps", lambda step: step <= F.col("_draw"))))
         .where(F.col("_copies") > 0)
         .drop("_source", "_steps", "_draw")
     )
-    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))).drop("_copies")
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = copies.withColumn("_place", place)
+    copies = counted.withColumn(copy, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))).drop("_copies")
+    place = F.xxhash64(F.lit(seed + 1), "_print", copy)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = copies.withColumn("_place", place).drop("_print")
     return placed.repartition(partitions, "_place").sortWithinPartitions("_place").drop("_place")

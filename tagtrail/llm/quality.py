@@ -186,13 +186,15 @@ def fit(features: np.ndarray, labels: np.ndarray) -> AdditiveModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", usable: Column | None = None, fit_rows: int = FIT_ROWS) -> AdditiveModel:
     """Fit on at most ``fit_rows`` labelled documents.
 
-    ``usable`` limits the labels learned from. Null labels and null ids are left out. The features of the
+    ``usable`` limits the labels learned from. Null labels and null ids are left out. Of rows that repeat
+    an id, one counts. The features of the
     sample, ``fit_rows`` rows of numbers, come to the driver.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
     if usable is not None:
         known = known.where(usable)
-    sample = known.select("doc_id", F.col(label).cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "label").limit(fit_rows)
+    labelled = known.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
+    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
     # The sample has a fixed bound, so the documents are filtered where they are read.
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
@@ -200,12 +202,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", usab
         for start, stop, table in column_features(column):
             yield start, stop, {"features": pa.array(list(table), pa.list_(pa.float64()))}
 
-    rows = map_texts(texts, "text", run, "features array<double>", ["label"]).toPandas()
+    rows = map_texts(texts, "text", run, "features array<double>", ["doc_id", "label"]).dropDuplicates(["doc_id"]).toPandas()
     features = np.array(rows["features"].tolist(), dtype=np.float64).reshape(-1, len(FEATURES))
     return fit(features, rows["label"].to_numpy(dtype=np.float64))
 
 
-def score_quality(docs: DataFrame, model: AdditiveModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def score_quality(docs: DataFrame, model: AdditiveModel, text: str = "text", keep: list[str] | None = None, score: str = "score") -> DataFrame:
     """Adds ``score`` (0 to 1, higher: label 1 likelier) for every whole text to the columns ``keep``.
 
     Null texts count as empty; these and texts without words all get the same score.
@@ -213,6 +215,6 @@ def score_quality(docs: DataFrame, model: AdditiveModel, text: str = "text", kee
 
     def run(column: pa.Array) -> Iterator[tuple[int, int, dict[str, pa.Array]]]:
         for start, stop, table in column_features(column):
-            yield start, stop, {"score": pa.array(model.scores(table))}
+            yield start, stop, {score: pa.array(model.scores(table))}
 
-    return map_texts(docs, text, run, "score double", keep)
+    return map_texts(docs, text, run, f"`{score}` double", keep)

@@ -58,8 +58,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     known = records.select("record_id", "url", "fetched_at", "status", "headers", canonical_url("url").alias("page")).withColumn(
         "period", F.date_trunc(PERIOD, "fetched_at")
     )
-    tagged = known.withColumn("etag", F.regexp_replace(header("headers", "etag"), "^W/", "")).withColumn("modified", header("headers", "last-modified"))
-    response = F.struct("fetched_at", "record_id", "etag", "modified", "headers")
+    etag, modified = F.regexp_replace(header("headers", "etag"), "^W/", ""), header("headers", "last-modified")
+    tagged = known.withColumn("etag", etag).withColumn("modified", modified)
     dated = F.col("page").isNotNull() & F.col("fetched_at").isNotNull()
     small = tagged.where(((F.col("status") == 200) & dated) | (F.col("status") == 304)).select(
         "*", F.when(F.col("status") == 200, F.struct("fetched_at", "record_id")).alias("full")
@@ -73,9 +73,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     earlier = ends.withColumn("far", F.last("latest", ignorenulls=True).over(before)).where("far is not null").select("page", "period", "far")
     found = asked.join(earlier, ["page", "period"], "left").withColumn("response_id", F.when(dated, F.coalesce("near", "far")["record_id"]))
 
-    full = tagged.where("status = 200").select(F.col("record_id").alias("response_id"), response.alias("stored"))
-    bodies = records.where("status = 200").select(F.col("record_id").alias("response_id"), "body")
-    full = full.dropDuplicates(["response_id"]).join(bodies.dropDuplicates(["response_id"]), "response_id")
+    stored = F.struct(etag.alias("etag"), modified.alias("modified"), "headers")
+    # One whole record for each id, so that headers and body belong together.
+    full = records.where("status = 200").select(F.col("record_id").alias("response_id"), stored.alias("stored"), "body").dropDuplicates(["response_id"])
     both = found.join(full, "response_id", "left")
     same = F.coalesce(F.col("etag") == F.col("stored.etag"), F.col("modified") == F.col("stored.modified"))
     outcome = F.when(F.col("stored").isNull(), "no response").when(same, "confirmed").when(same.isNull(), "unchecked").otherwise("changed")

@@ -16,7 +16,7 @@ from tagtrail.llm.queries import id_remainder, table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, learned from the folder's labels, does not reject."""
     model = fit_quality(docs, table(spark, folder, "labels"), usable=id_remainder(5) != 0)
-    return score_quality(docs, model, keep=docs.columns).where(F.col("score") >= THRESHOLD).select(*docs.columns)
+    return score_quality(docs, model, keep=docs.columns, score="_score_").where(F.col("_score_") >= THRESHOLD).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,9 +43,9 @@ def mask_personal_identifiers(spark: SparkSession, docs: DataFrame, folder: str)
 
 def mix_document_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated to balance their sources, shuffled together."""
-    return mix_sources(docs).select(*docs.columns)
+    return mix_sources(docs, copy="_copy_").select(*docs.columns)
 
 
 def tokenize_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as token ids; the decoded tokens stand in place of the text."""
-    return encode_decode(docs).withColumnRenamed("decoded", "text")
+    """Documents with their ``token_ids``, joined by spaces, and ``n_tokens``."""
+    return encode_decode(docs, keep=docs.columns).drop("decoded")
