@@ -10,8 +10,8 @@ connected groups of the links, which needs only links that join different groups
    set that it meets most often at the head of, or just before it in, its lists. A set linked to another
    belongs to the same group and needs no comparison with the rest of that group.
 4. Whatever lists still hold several groups are joined across groups, skipping blocks of sizes and
-   positions in the sets that cannot reach the threshold. Counting the shared list entries rules out
-   most of the remaining pairs; the others are compared in full.
+   positions in the sets that cannot reach the threshold. Two sets meet at the first entry that they
+   share, and not again in the lists after it. The pairs that remain are compared in full.
 
 Steps 3 and 4 together lose no link between different groups, whatever the order of comparisons.
 """
@@ -35,9 +35,11 @@ SHINGLE_WORDS = 5
 # The threshold as a fraction, so that comparisons stay in whole numbers.
 SHARED, OF = 3, 4
 # Counters of the frequency table, and how far above the mean a frequent one is.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 22
 COUNTER_BLOCKS = 16
 FREQUENT = 4
+# How many list entries before a shared one are looked at for an earlier meeting of two sets.
+EARLIER = 4
 # The column of row numbers.
 ROW = "_row_"
 
@@ -69,7 +71,7 @@ def shingle_sets(group: tb.Group) -> tuple[np.ndarray, np.ndarray]:
 
 
 def frequency_table(docs: DataFrame) -> np.ndarray:
-    """Counts of documents by shingle, hashed to COUNTERS counters (2 MB, whatever the data)."""
+    """Counts of documents by shingle, hashed to COUNTERS counters (32 MB, whatever the data)."""
     block = COUNTERS // COUNTER_BLOCKS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,18 +79,23 @@ def frequency_table(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for group in tb.groups(batch.column(0)):
                 hashes, _ = shingle_sets(group)
-                counts += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                np.add.at(counts, (hashes % np.uint64(COUNTERS)).astype(np.int64), 1)
         if counts.any():
             yield blocks_of({i: counts[i * block : (i + 1) * block] for i in range(COUNTER_BLOCKS)})
 
     def blocks_of(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"block": pa.array(list(blocks), pa.int32()), "counts": pa.array([b.tobytes() for b in blocks.values()], pa.binary())})
+        # Counts of one task are small numbers, which take little room between tasks when compressed.
+        packed_counts = [pa.compress(b.tobytes(), codec="zstd", asbytes=True) for b in blocks.values()]
+        return pa.RecordBatch.from_pydict({"block": pa.array(list(blocks), pa.int32()), "counts": pa.array(packed_counts, pa.binary())})
+
+    def read(counts: bytes) -> np.ndarray:
+        return np.frombuffer(pa.decompress(counts, decompressed_size=8 * block, codec="zstd"), dtype=np.int64)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sums[number] = sums.get(number, 0) + np.frombuffer(counts, dtype=np.int64)
+                sums[number] = sums.get(number, 0) + read(counts)
         if sums:
             yield blocks_of(sums)
 
@@ -96,14 +103,14 @@ def frequency_table(docs: DataFrame) -> np.ndarray:
     sums = parts.repartition(COUNTER_BLOCKS, "block").mapInArrow(add, "block int, counts binary")
     total = np.zeros(COUNTERS, dtype=np.int64)
     for row in sums.collect():
-        total[row["block"] * block : (row["block"] + 1) * block] = np.frombuffer(row["counts"], dtype=np.int64)
+        total[row["block"] * block : (row["block"] + 1) * block] = read(row["counts"])
     return total
 
 
 def frequency_classes(counts: np.ndarray) -> np.ndarray:
     """0 for ordinary counters, and one more for each doubling beyond FREQUENT times the mean."""
     bound = FREQUENT * max(counts.mean(), 1.0)
-    return np.ceil(np.log2(np.maximum(counts / bound, 1.0))).astype(np.uint64)
+    return np.ceil(np.log2(np.maximum(counts / bound, 1.0))).astype(np.uint8)
 
 
 def signatures(docs: DataFrame, classes: np.ndarray) -> DataFrame:
@@ -207,25 +214,28 @@ def _likely_partners(lists: DataFrame) -> DataFrame:
 
 
 def _pairs_across(lists: DataFrame) -> DataFrame:
-    """Pairs of sets in different groups whose list entries allow enough shared shingles."""
+    """Pairs of sets in different groups whose list entries allow enough shared shingles.
+
+    A pair meets at the first entry that both sets have, since nothing that they share comes before it. Later entries
+    are passed over where one of the entries just before is shared too.
+    """
     one_list = Window.partitionBy("shingle")
     rows = lists.select("*", F.min("group").over(one_list).alias("low"), F.max("group").over(one_list).alias("high")).where("low < high")
+    before = Window.partitionBy("doc_id").orderBy("place").rowsBetween(-EARLIER, -1)
+    rows = rows.withColumn("earlier", F.collect_list("shingle").over(before))
     # Sizes fall into blocks by factors of 4/3; the smaller set of a pair looks into its own block and the next.
     def block(size: Column) -> Column:
         return F.floor(F.log(size) / F.log(F.lit(OF / SHARED))).cast("int")
 
     blocks = F.sequence(block(F.col("n")), block(F.floor(F.col("n") * OF / SHARED)))
-    left = rows.select("shingle", F.col("doc_id").alias("a"), "n", "place", F.col("group").alias("g"), F.explode(blocks).alias("block"))
-    right = rows.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("place").alias("position"), F.col("group").alias("h"), block(F.col("n")).alias("block"))
+    left = rows.select("shingle", F.col("doc_id").alias("a"), "n", "place", F.col("group").alias("g"), "earlier", F.explode(blocks).alias("block"))
+    right = rows.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("place").alias("position"), F.col("group").alias("h"), F.col("earlier").alias("others"), block(F.col("n")).alias("block"))
     needed = F.ceil(F.lit(SHARED) * (F.col("n") + F.col("m")) / F.lit(SHARED + OF))
     in_order = (F.col("n") < F.col("m")) | ((F.col("n") == F.col("m")) & (F.col("a") < F.col("b")))
-    met = left.join(right, ["shingle", "block"]).where(in_order & (F.col("g") != F.col("h")) & _sizes_fit("n", "m"))
-    counted = met.groupBy("a", "b", "n", "m").agg(
-        F.count("*").alias("times"), F.max(F.least(F.col("n") - F.col("place"), F.col("m") - F.col("position"))).alias("from_first")
-    )
-    # Shingles behind the leading quarter are the most that two sets can share beyond their list entries.
-    behind = F.greatest(F.floor(F.col("n") * SHARED / OF), F.floor(F.col("m") * SHARED / OF))
-    return counted.where((F.col("times") + behind >= needed) & (F.col("from_first") >= needed)).select("a", "b")
+    from_here = F.least(F.col("n") - F.col("place"), F.col("m") - F.col("position"))
+    first = (from_here >= needed) & ~F.arrays_overlap("earlier", "others")
+    met = left.join(right, ["shingle", "block"]).where(in_order & (F.col("g") != F.col("h")) & _sizes_fit("n", "m") & first)
+    return met.select("a", "b").distinct()
 
 
 def numbered_rows(docs: DataFrame) -> DataFrame:
