@@ -102,3 +102,16 @@ def event_attendance_gap(catalogue: DataFrame, attendance: DataFrame) -> DataFra
     )
     listed_col = F.coalesce(F.col("listed"), F.lit(0).cast("bigint"))
     return joined.select("event_id", "declared", listed_col.alias("listed"), (F.col("declared") - listed_col).alias("gap"))
+
+
+def place_visitors(hits: DataFrame, attendance: DataFrame) -> DataFrame:
+    """place, city, attendee_id, attendee_name, occurrences, events: who visits each place, and how often.
+
+    ``hits`` has event_id, place and city. Hits without a place are left out, and a missing city is 'unknown'.
+    """
+    placed = hits.where(F.col("place").isNotNull()).select("event_id", "place", F.coalesce("city", F.lit("unknown")).alias("city"))
+    weights = placed.groupBy("event_id", "place", "city").agg(F.count("*").alias("w"))
+    entries = attendance.groupBy("event_id", *GUEST_KEY).agg(F.count("*").alias("entries"))
+    return weights.join(entries, "event_id").groupBy("place", "city", *GUEST_KEY).agg(
+        F.sum(F.col("w") * F.col("entries")).alias("occurrences"), F.count("*").alias("events")
+    )

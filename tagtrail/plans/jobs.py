@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.config import materialize, run_folder
 from tagtrail.functions.dates import LEGACY_DAY_PATTERN
-from tagtrail.operators import attendees, dictionaries, events, fetches, graphs, log, models, search_order, sketches, tokens
+from tagtrail.operators import attendees, dictionaries, events, fetches, graphs, history, impressions, log, models, search_order, sketches, tokens
 from tagtrail.operators.ranking import rank_all, top_n
 from tagtrail.plans import incremental, reports
 from tagtrail.plans.inputs import Inputs, ResponseInputs
@@ -137,6 +137,27 @@ def guest_counts_from_responses(spark: SparkSession, folder: str, responses: str
     return write_table(ranked, f"{out}/guest_counts")
 
 
+def place_visitors(spark: SparkSession, folder: str, responses: str | None = None, output: str | None = None) -> DataFrame:
+    """Who visits each place and how often, from raw responses, with the unusable lines written beside it."""
+    out = output or run_folder(spark, "place_visitors")
+    inp = ResponseInputs(spark, folder, responses)
+    write_table(inp.stored.unusable, f"{out}/unusable_lines")
+    hits = events.latest_page_hits(inp.found_events, inp.keywords, ["place"])
+    return write_table(attendees.place_visitors(hits, inp.attendance), f"{out}/place_visitors")
+
+
+def event_history(spark: SparkSession, folder: str, responses: str | None = None, output: str | None = None) -> DataFrame:
+    """Each event's versions of date, city and visitors over the catalogue, recorded pages and raw responses."""
+    out = output or run_folder(spark, "event_history")
+    inp, raw = Inputs(spark, folder), ResponseInputs(spark, folder, responses)
+    write_table(raw.stored.unusable, f"{out}/unusable_lines")
+    catalogue = inp.tables.event_catalogue.select(
+        "event_id", F.col("updated_time").alias("seen_at"), "attending_count", "start_time", F.col("place.location.city").alias("city")
+    )
+    found = [pages.select("event_id", F.col("fetched_at").alias("seen_at"), *history.STATE) for pages in (inp.found_events, raw.stored.timed_events())]
+    return write_table(history.event_versions(catalogue.union(found[0]).union(found[1])), f"{out}/event_history")
+
+
 def fetch_worklist(spark: SparkSession, folder: str, responses: str | None = None, output: str | None = None) -> DataFrame:
     """Every search page of a log keyword, and guest-list page of an event found for one, that no response holds."""
     inp = ResponseInputs(spark, folder, responses)
@@ -340,6 +361,12 @@ def guest_city_clashes(spark: SparkSession, folder: str) -> DataFrame:
     return attendees.guest_city_clashes(inp.attendance, inp.tables.event_catalogue)
 
 
+def guest_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many guests first seen in a week attend events again in each later week."""
+    tables = Inputs(spark, folder).tables
+    return history.guest_retention(tables.attendee_pages, tables.event_catalogue)
+
+
 def event_attendance_gap(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     return attendees.event_attendance_gap(inp.tables.event_catalogue, inp.attendance)
@@ -398,6 +425,14 @@ def trending_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return log.trending_keywords(inp.log_with_lines, inp.keyword_latest)
 
 
+def impression_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The log as a typed table of impressions, with all other lines written beside it."""
+    out = output or run_folder(spark, "impression_table")
+    lines = Inputs(spark, folder).tables.log_lines
+    write_table(impressions.lines_without_impression(lines), f"{out}/other_lines")
+    return write_table(impressions.impressions(lines), f"{out}/impressions")
+
+
 def advertiser_keyword_spend(spark: SparkSession, folder: str) -> DataFrame:
     """What each advertiser paid per log day for impressions carrying each keyword."""
     inp = Inputs(spark, folder)

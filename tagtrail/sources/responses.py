@@ -106,7 +106,13 @@ class StoredResponses:
 
         Fetches without a time count as older than all others.
         """
-        fetched = F.coalesce("fetched_at", F.timestamp_seconds(F.lit(-62135596800)))
+        return self._events(F.coalesce("fetched_at", F.timestamp_seconds(F.lit(-62135596800))))
+
+    def timed_events(self) -> DataFrame:
+        """:meth:`found_events` of the fetches whose time is known."""
+        return self._events(F.col("fetched_at")).where(F.col("fetched_at").isNotNull())
+
+    def _events(self, fetched: Column) -> DataFrame:
         events = self.searches.select("keyword", "page_no", fetched.alias("fetched_at"), F.explode("events").alias("e"))
         return events.where(F.col("e.id").isNotNull()).select(
             "keyword", "page_no", "fetched_at", F.col("e.id").alias("event_id"), "e.name", "e.description", "e.attending_count",
