@@ -83,17 +83,18 @@ def enrich_log(log: DataFrame, keyword_latest: DataFrame, city_latest: DataFrame
     return log.join(keyword_latest, "tags_id", "left").join(city_latest, "city_id", "left")
 
 
-def keywords_by_day_city(log: DataFrame, keyword_latest: DataFrame, city_latest: DataFrame) -> DataFrame:
+def keywords_by_day_city(log: DataFrame, keyword_latest: DataFrame, city_latest: DataFrame, *also_by: str) -> DataFrame:
     """day, city, keywords: union of the lines' keyword sets per log day and city name.
 
+    Columns of ``log`` named in ``also_by`` divide the groups further and come first in the result.
     Lines without keywords still form their group (with an empty array); a
     null city is its own group. Sets are exploded before ``collect_set`` so a
     group never buffers duplicates.
     """
-    combos = log.select("day", "city_id", "tags_id").distinct()
+    combos = log.select(*also_by, "day", "city_id", "tags_id").distinct()
     named = combos.join(city_latest, "city_id", "left").join(keyword_latest, "tags_id", "left")
-    pairs = named.select("day", "city", F.explode_outer("keywords").alias("keyword"))
-    return pairs.groupBy("day", "city").agg(F.array_sort(F.collect_set("keyword")).alias("keywords"))
+    pairs = named.select(*also_by, "day", "city", F.explode_outer("keywords").alias("keyword"))
+    return pairs.groupBy(*also_by, "day", "city").agg(F.array_sort(F.collect_set("keyword")).alias("keywords"))
 
 
 def referenced_keyword_sets(log: DataFrame, keyword_latest: DataFrame) -> DataFrame:

@@ -40,16 +40,14 @@ def merge_arrival_day(
     Late lines carry an older day and land in that day's rows. The table is written before the files are
     recorded; a stop between the two merges them again, which the set union absorbs.
     """
-    combos = log.parse_log_lines(day_lines).select("day", "city_id", "tags_id").distinct()
-    return _merge_parsed(spark, combos, day_lines.select("source_file").distinct(), keyword_latest, city_latest, root, arrival_day)
+    changes = log.keywords_by_day_city(log.parse_log_lines(day_lines), keyword_latest, city_latest)
+    _merge_changes(changes, day_lines.select("source_file").distinct(), root, arrival_day)
+    return DAY_CITY_KEYWORDS.read(spark, f"{root}/table")
 
 
-def _merge_parsed(
-    spark: SparkSession, combos: DataFrame, files: DataFrame, keyword_latest: DataFrame, city_latest: DataFrame, root: str, arrival_day: str
-) -> DataFrame:
-    DAY_CITY_KEYWORDS.append(log.keywords_by_day_city(combos, keyword_latest, city_latest), f"{root}/table")
+def _merge_changes(changes: DataFrame, files: DataFrame, root: str, arrival_day: str) -> None:
+    DAY_CITY_KEYWORDS.append(changes, f"{root}/table")
     files.write.mode("append").parquet(f"{root}/done/arrival_day={arrival_day}")
-    return DAY_CITY_KEYWORDS.read(spark, f"{root}/table")
 
 
 def done_days(spark: SparkSession, root: str) -> set[str]:
@@ -84,9 +82,9 @@ def merge_arrival_days(
     first by default. Files that arrive for a day already merged are merged by the next run, and files
     whose path names no day come first. A restart resumes with the files not recorded.
 
-    The pending files are scanned and parsed once: their distinct (arrival day, day, city_id, tags_id)
-    combinations are written to the checkpoint folder, and each day's merge reads its slice of that small
-    table. The first and last pending path bound the scan, so that it skips older files.
+    The pending files are scanned and parsed once, and the dictionaries are joined once: the keywords by
+    arrival day, day and city are written to the checkpoint folder, and each day's merge reads its slice of
+    that small table. The first and last pending path bound the scan, so that it skips older files.
     """
     arrival = F.coalesce(log.arrival_day(F.col("source_file")), F.lit(NO_DAY)).alias("arrival_day")
     files = log_lines.select("source_file").distinct().join(done_files(spark, root), "source_file", "left_anti")
@@ -96,8 +94,9 @@ def merge_arrival_days(
         pending = [r[0] for r in files.select("arrival_day").distinct().collect()]
         order = sorted(pending, key=lambda d: (d != NO_DAY, d)) if days is None else [d for d in days if d in pending]
         lines = log_lines.where(F.col("source_file").between(first, last)).join(files.select("source_file"), "source_file", "left_semi")
-        combos = materialize(log.parse_log_lines(lines).select(arrival, "day", "city_id", "tags_id").distinct())
+        parsed = log.parse_log_lines(lines).withColumn("arrival_day", arrival)
+        changes = materialize(log.keywords_by_day_city(parsed, keyword_latest, city_latest, "arrival_day"))
         for day in order:
             in_day = F.col("arrival_day") == day
-            _merge_parsed(spark, combos.where(in_day).drop("arrival_day"), files.where(in_day).select("source_file"), keyword_latest, city_latest, root, day)
+            _merge_changes(changes.where(in_day), files.where(in_day).select("source_file"), root, day)
     return DAY_CITY_KEYWORDS.read(spark, f"{root}/table")

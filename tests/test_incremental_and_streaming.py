@@ -82,6 +82,24 @@ def test_daily_merge_in_any_order_and_twice(spark, tmp_path):
     assert as_rows(result) == as_rows(reports.keywords_by_day_city(inp))
 
 
+def test_daily_merge_reads_the_dictionaries_once_for_all_days(spark, tmp_path):
+    inp = Inputs(spark, golden.write_tables(spark, str(tmp_path / "tables")))
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(tags_id):
+        read.add(1)
+        return tags_id
+
+    kw = materialize(inp.keyword_latest)
+    watched = kw.withColumn("tags_id", counted.asNondeterministic()("tags_id"))
+    root = str(tmp_path / "store")
+    result = incremental.merge_arrival_days(spark, inp.tables.log_lines, watched, materialize(inp.city_latest), root)
+    assert len(incremental.done_days(spark, root)) == 2
+    assert read.value == kw.count()
+    assert as_rows(result) == as_rows(reports.keywords_by_day_city(inp))
+
+
 def test_appends_write_only_their_changes_and_merge_when_read(spark, tmp_path):
     path = str(tmp_path / "t")
     rows = lambda *pairs: spark.createDataFrame(list(pairs), "keyword string, first_day string").coalesce(1)
