@@ -13,6 +13,9 @@ connected groups of the links, which needs only links that join different groups
    positions in the sets that cannot reach the threshold. Two sets meet at the first entry that they
    share, and not again in the lists after it. The pairs that remain are compared in full.
 
+Before a comparison in full, small sketches of both sets rule out the pairs that differ in too many
+shingles. Only texts of the pairs left over move between tasks.
+
 Steps 3 and 4 together lose no link between different groups, whatever the order of comparisons.
 """
 
@@ -40,6 +43,10 @@ COUNTER_BLOCKS = 16
 FREQUENT = 4
 # How many list entries before a shared one are looked at for an earlier meeting of two sets.
 EARLIER = 4
+# Sketches have a bit for each shingle at least, in words of this many bits.
+WORD_BITS = 64
+# Places, a prime number of them, where the ids of documents to compare leave a mark (4 MB of bits, whatever the data).
+MARKS = (1 << 25) - 39
 # The column of row numbers.
 ROW = "_row_"
 
@@ -113,8 +120,21 @@ def frequency_classes(counts: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(np.maximum(counts / bound, 1.0))).astype(np.uint8)
 
 
+def parity_sketches(hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Bits that tell, for each text, whether an odd number of its shingles falls on them.
+
+    A shingle that only one of two sets has changes one bit, so sets differ in at least as many shingles
+    as their sketches do in bits. The number of words is a power of two that follows the size of the set.
+    """
+    words = 1 << np.ceil(np.log2(np.maximum(sizes / WORD_BITS, 1))).astype(np.int64)
+    stops = np.append(0, np.cumsum(words))
+    bits = (hashes % (words[text] * WORD_BITS).astype(np.uint64)).astype(np.int64) + stops[text] * WORD_BITS
+    odd = (np.bincount(bits, minlength=stops[-1] * WORD_BITS) & 1).astype(np.uint8)
+    return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(np.packbits(odd, bitorder="little").view(np.int64)))
+
+
 def signatures(docs: DataFrame, classes: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, two sums that tell sets apart, and the leading quarter of each ordered set."""
+    """doc_id, n_shingles, two sums that tell sets apart, the leading quarter of each ordered set, and its sketch."""
     # The classes are one table of fixed size.
     shared = docs.sparkSession.sparkContext.broadcast(classes)
 
@@ -134,9 +154,10 @@ def signatures(docs: DataFrame, classes: np.ndarray) -> DataFrame:
             prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(leading)), pa.int32()), pa.array(hashes[order][in_prefix].view(np.int64)))
             yield group.first, group.first + group.size, {
                 "n_shingles": pa.array(sizes.astype(np.int64)), "sum1": pa.array(sums(1)), "sum2": pa.array(sums(2)), "prefix": prefix,
+                "sketch": parity_sketches(hashes, text, sizes),
             }
 
-    return map_texts(docs, "text", run, "n_shingles long, sum1 long, sum2 long, prefix array<long>", ["doc_id"])
+    return map_texts(docs, "text", run, "n_shingles long, sum1 long, sum2 long, prefix array<long>, sketch array<long>", ["doc_id"])
 
 
 def _pair_runs(left: pa.Array, right: pa.Array) -> Iterator[tuple[int, int]]:
@@ -171,11 +192,42 @@ def are_similar(left: pa.Array, right: pa.Array) -> np.ndarray:
     return (OF * shared >= SHARED * union) & (shared > 0)
 
 
-def similar_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the distinct ``pairs`` (a, b) whose ``texts`` (doc_id, packed) have similar enough shingle sets.
+def pairs_within_reach(signed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) of similar sizes without those whose sketches in ``signed`` differ too much for the threshold."""
+
+    def halved(sketch: Column, other: Column) -> Column:
+        # Sets of similar size have sketches of equal length, or one of twice the length; its halves are laid together.
+        half = F.size(other)
+        folded = F.zip_with(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > half, folded).otherwise(sketch)
+
+    left = signed.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), F.col("sketch").alias("left"))
+    right = signed.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"), F.col("sketch").alias("right"))
+    unlike = F.zip_with(halved(F.col("left"), F.col("right")), halved(F.col("right"), F.col("left")), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(unlike, F.lit(0), lambda total, bits: total + bits)
+    both = pairs.join(left, "a").join(right, "b")
+    return both.where((OF + SHARED) * differing <= (OF - SHARED) * (F.col("n") + F.col("m"))).select("a", "b")
+
+
+def documents_in_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``docs`` without most of those that are in none of the ``pairs`` (a, b), found without moving any text."""
+
+    def placed(rows: DataFrame) -> DataFrame:
+        place = f"pmod(doc_id, {MARKS})"
+        return rows.selectExpr("*", f"{place} div {WORD_BITS} as word", f"shiftleft(1L, cast({place} % {WORD_BITS} as int)) as bit")
+
+    marks = placed(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))).groupBy("word").agg(F.bit_or("bit").alias("marks"))
+    # The table of marks never has more than MARKS / WORD_BITS rows.
+    return placed(docs).join(F.broadcast(marks), "word").where(F.col("marks").bitwiseAND(F.col("bit")) != 0).select(*docs.columns)
+
+
+def similar_pairs(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the distinct ``pairs`` (a, b) of ``docs`` that have similar enough shingle sets.
 
     Compressed texts take less room between tasks than their sets, so the sets are made where pairs meet.
     """
+    pairs = materialize(pairs_within_reach(signed, pairs))
+    texts = packed(documents_in_pairs(docs, pairs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -281,12 +333,10 @@ def _groups_of_single_rows(docs: DataFrame) -> DataFrame:
     _index_lists(entries).write.parquet(f"{root}/lists")
     lists = docs.sparkSession.read.parquet(f"{root}/lists")
 
-    texts = packed(docs)
     nodes = lists.select(F.col("doc_id").alias("node")).distinct()
-    links = materialize(similar_pairs(texts, _likely_partners(lists)))
+    links = materialize(similar_pairs(docs, signed, _likely_partners(lists)))
     groups = component_labels(nodes, links.toDF("src", "dst")).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    across = materialize(_pairs_across(lists.drop("head", "previous").join(groups, "doc_id")))
-    more = similar_pairs(texts, across)
+    more = similar_pairs(docs, signed, _pairs_across(lists.drop("head", "previous").join(groups, "doc_id")))
 
     edges = links.union(more).union(members.select("doc_id", "first").where(F.col("doc_id") != F.col("first"))).toDF("src", "dst")
     whole = component_labels(members.select(F.col("doc_id").alias("node")), edges).select(F.col("node").alias("doc_id"), "component")

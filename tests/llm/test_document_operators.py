@@ -18,7 +18,7 @@ from tagtrail.llm.bpe import WORD_BPE_FILE, encode_decode
 from tagtrail.llm.identifiers import disguised_spans, find_identifiers, mask_identifiers, mask_spans, plain_spans
 from tagtrail.llm.language_model import PRIOR, score_texts
 from tagtrail.llm.mixing import mix_sources, source_rates
-from tagtrail.llm.near_duplicates import near_duplicate_groups
+from tagtrail.llm.near_duplicates import documents_in_pairs, frequency_classes, frequency_table, near_duplicate_groups, pairs_within_reach, signatures
 from tagtrail.llm.quality import fit, fit_quality, score_quality
 from tagtrail.llm.repeated_text import remove_repeated_text
 from tagtrail.llm.repetition import repetition_rules
@@ -76,6 +76,30 @@ def test_near_duplicate_groups_equal_all_comparisons(odd_docs, odd_texts, no_doc
     assert near_duplicate_groups(no_docs).count() == 0
 
 
+def test_only_texts_that_may_be_similar_move_to_be_compared(spark):
+    pick = random.Random(3)
+    texts, pairs, similar, unlike = [], [], set(), set()
+    for size in [6, 60, 66, 120, 130, 250, 500, 1000, 2050] * 4:
+        own = [f"w{pick.randrange(10**9)}" for _ in range(size)]
+        for changed in (own[: size * 4 // 5], own + own[:9], own[: size * 77 // 100], [f"v{pick.randrange(10**9)}" for _ in own]):
+            a, b = ({tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (own, changed))
+            if not a or not b or 4 * min(len(a), len(b)) < 3 * max(len(a), len(b)):
+                continue
+            pairs.append((len(texts), len(texts) + 1))
+            texts += [" ".join(own), " ".join(changed)]
+            if 4 * len(a & b) >= 3 * len(a | b):
+                similar.add(pairs[-1])
+            elif not a & b and size >= 60:
+                unlike.add(pairs[-1])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    signed = signatures(docs, frequency_classes(frequency_table(docs)))
+    near = pairs_within_reach(signed, spark.createDataFrame(pairs, "a long, b long"))
+    found = {tuple(r) for r in near.collect()}
+    assert len(similar) > 60 and len(unlike) == 32
+    assert similar <= found and not unlike & found
+    assert {r.doc_id for r in documents_in_pairs(docs, near).collect()} == {i for pair in found for i in pair}
+
+
 def test_every_text_of_a_repeated_id_links(spark):
     text = lambda name: " ".join(f"{name}{i}" for i in range(40))
     rows = [(None, text("a0x")), (500, "")]
