@@ -13,12 +13,13 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagtrail.llm import identifiers
+from tagtrail.llm import identifiers, near_duplicates
 from tagtrail.llm.bpe import WORD_BPE_FILE, encode_decode
 from tagtrail.llm.identifiers import disguised_spans, find_identifiers, mask_identifiers, mask_spans, plain_spans
 from tagtrail.llm.language_model import PRIOR, score_texts
 from tagtrail.llm.mixing import mix_sources, source_rates
 from tagtrail.llm.near_duplicates import documents_in_pairs, frequency_classes, frequency_table, near_duplicate_groups, pairs_within_reach, signatures
+from tagtrail.llm.packing import packed
 from tagtrail.llm.quality import fit, fit_quality, score_quality
 from tagtrail.llm.repeated_text import remove_repeated_text
 from tagtrail.llm.repetition import repetition_rules
@@ -126,6 +127,15 @@ def test_only_near_duplicates_leave_whatever_their_ids(spark, odd_docs):
     assert sorted(drop_near_duplicates(spark, odd_docs, "").select("doc_id").collect()) == sorted(groups.collect())
 
 
+def test_dropping_near_duplicates_compares_no_unlike_texts(spark, monkeypatch):
+    moved = []
+    monkeypatch.setattr(near_duplicates, "packed", lambda docs: moved.append(docs.count()) or packed(docs))
+    rows = [(i, "all of them begin like this " + " ".join(f"{i}w{j}" for j in range(20))) for i in range(30)]
+    docs = spark.createDataFrame([*rows, (30, rows[4][1] + " end")], "doc_id long, text string")
+    assert sorted(tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()) == rows
+    assert max(moved) == 2
+
+
 def test_repeated_text_equals_a_search_of_every_string(odd_docs, odd_texts, no_docs):
     seen, expected = set(), {}
     for i, text in enumerate(odd_texts):
