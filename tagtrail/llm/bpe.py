@@ -9,7 +9,7 @@ Each piece starts as one symbol per byte. A segment tree over the ranks of neigh
 leftmost pair of lowest rank at its root. Merging that pair changes two pair ranks and removes one;
 each change climbs the tree in a logarithmic number of steps. This goes on until no pair can merge.
 The trees of many pieces are updated together as rows of one array. Pieces recur, so each worker keeps
-the results of recent ones.
+the results of recent ones, and when these are too many, of those in use.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -73,7 +74,7 @@ class WordBpe:
         self.tokens = [""] * self.size
         for token, number in [*ids.items(), *self.special.items()]:
             self.tokens[number] = token
-        self._id_text = [str(i) for i in range(self.size)]
+        self._names = pa.array(map(str, range(self.size))), pa.array(self.tokens)
         characters = _byte_characters()
         self._inner = np.array([ids[c] for c in characters], dtype=np.int64)
         self._last = np.array([ids[c + suffix] for c in characters], dtype=np.int64)
@@ -94,24 +95,24 @@ class WordBpe:
         at = np.minimum(np.searchsorted(self._codes, code), len(self._codes) - 1)
         return np.where((left >= 0) & (right >= 0) & (self._codes[at] == code), self._ranks[at], -1)
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
-        """Token ids of each piece (non-empty UTF-8 bytes)."""
-        lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
+    def encode_pieces(self, pieces: list[str]) -> tuple[list[str], list[str]]:
+        """For each piece (not empty) its token ids joined by spaces, and likewise its tokens."""
+        encoded = [p.encode("utf-8", "replace") for p in pieces]
+        lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
         widths = 1 << np.ceil(np.log2(np.maximum(lengths, 2))).astype(np.int64)
-        out: list[list[int]] = [[]] * len(pieces)
+        out = np.empty((2, len(pieces)), dtype=object)
         for width in np.unique(widths).tolist():
             rows = np.flatnonzero(widths == width)
             step = max(1, TREE_CELLS // width)
             for start in range(0, len(rows), step):
                 part = rows[start : start + step]
-                symbols = self._merge([pieces[i] for i in part], lengths[part], width)
-                flat = symbols[symbols >= 0].tolist()
-                stops = np.cumsum((symbols >= 0).sum(axis=1)).tolist()
-                begin = 0
-                for i, stop in zip(part.tolist(), stops):
-                    out[i] = flat[begin:stop]
-                    begin = stop
-        return out
+                symbols = self._merge([encoded[i] for i in part], lengths[part], width)
+                left = symbols >= 0
+                stops = pa.array(np.append(0, np.cumsum(left.sum(axis=1))), pa.int32())
+                for texts, names in zip(out, self._names):
+                    joined = pc.binary_join(pa.ListArray.from_arrays(stops, names.take(pa.array(symbols[left]))), " ")
+                    texts[part] = joined.to_numpy(zero_copy_only=False)
+        return out[0].tolist(), out[1].tolist()
 
     def _merge(self, pieces: list[bytes], lengths: np.ndarray, width: int) -> np.ndarray:
         """Merge all pieces of one width class; returns their symbols, -1 where none is left.
@@ -173,19 +174,21 @@ class WordBpe:
         """Make sure that the encodings of these chunks (texts without white space) are at hand."""
         new = list(chunks - self._chunk_ids.keys())
         if len(self._chunk_ids) + len(new) > KEPT_CHUNKS:
-            self._chunk_ids.clear()
-            self._chunk_tokens.clear()
-            new = list(chunks)
+            used = chunks & self._chunk_ids.keys()
+            self._chunk_ids = {c: self._chunk_ids[c] for c in used}
+            self._chunk_tokens = {c: self._chunk_tokens[c] for c in used}
+        ids, tokens = self._chunk_ids, self._chunk_tokens
         found = [[c] if c in self.special else self._pieces.findall(c) for c in new]
-        pieces = list(set(chain.from_iterable(found)) - self.special.keys())
-        encoded = self.encode_pieces([p.encode("utf-8", "replace") for p in pieces])
-        numbers, names = self._id_text, self.tokens
-        ids = {p: " ".join([numbers[i] for i in x]) for p, x in zip(pieces, encoded)}
-        tokens = {p: " ".join([names[i] for i in x]) for p, x in zip(pieces, encoded)}
-        for special, number in self.special.items():
-            ids[special], tokens[special] = str(number), special
-        self._chunk_ids.update(zip(new, [ids[x[0]] if len(x) == 1 else " ".join([ids[p] for p in x]) for x in found]))
-        self._chunk_tokens.update(zip(new, [tokens[x[0]] if len(x) == 1 else " ".join([tokens[p] for p in x]) for x in found]))
+        for special in self.special.keys() & chunks:
+            ids[special], tokens[special] = str(self.special[special]), special
+        # A piece is a chunk like others where it stands alone, so both are kept together.
+        pieces = list(set(chain.from_iterable(found)) - ids.keys())
+        for known, texts in zip((ids, tokens), self.encode_pieces(pieces)):
+            known.update(zip(pieces, texts))
+        for chunk, parts in zip(new, found):
+            if len(parts) > 1:
+                ids[chunk] = " ".join([ids[p] for p in parts])
+                tokens[chunk] = " ".join([tokens[p] for p in parts])
 
     def _chunks_of(self, text: str) -> list[str]:
         """Normalised chunks between white space; special tokens stay whole."""

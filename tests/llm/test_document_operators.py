@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagtrail.llm import identifiers, near_duplicates
-from tagtrail.llm.bpe import WORD_BPE_FILE, encode_decode
+from tagtrail.llm import bpe, identifiers, near_duplicates
+from tagtrail.llm.bpe import WORD_BPE_FILE, WordBpe, default_vocabulary, encode_decode
 from tagtrail.llm.identifiers import disguised_spans, find_identifiers, mask_identifiers, mask_spans, plain_spans
 from tagtrail.llm.language_model import PRIOR, score_texts
 from tagtrail.llm.mixing import mix_sources, source_rates
@@ -60,6 +60,18 @@ def test_repetition_equals_window_counts(odd_docs, odd_texts, no_docs):
     assert repetition_rules(no_docs).count() == 0
 
 
+def test_pieces_in_use_are_encoded_once(monkeypatch):
+    with open(default_vocabulary(), encoding="utf-8") as source:
+        encoder, fresh = (WordBpe(content) for content in [source.read()] * 2)
+    encoded, encode = [], encoder.encode_pieces
+    monkeypatch.setattr(encoder, "encode_pieces", lambda pieces: encoded.extend(pieces) or encode(pieces))
+    texts = ["tea oak", "tea, oak.", "tea oak ship run"]
+    expected = fresh.encode_texts(texts)
+    monkeypatch.setattr(bpe, "KEPT_CHUNKS", 6)
+    assert [encoder.encode_texts([text])[0] for text in texts] == expected
+    assert max(Counter(encoded).values()) == 1
+
+
 def test_near_duplicate_groups_equal_all_comparisons(odd_docs, odd_texts, no_docs):
     sets = []
     for text in odd_texts:
