@@ -37,10 +37,10 @@ from tagtrail.operators.graphs import component_labels
 SHINGLE_WORDS = 5
 # The threshold as a fraction, so that comparisons stay in whole numbers.
 SHARED, OF = 3, 4
-# Counters of the frequency table, and how far above the mean a frequent one is.
+# Counters of the frequency table, and how many times the spread by chance a frequent one is above the usual count.
 COUNTERS = 1 << 22
 COUNTER_BLOCKS = 16
-FREQUENT = 4
+FREQUENT = 3
 # How many list entries before a shared one are looked at for an earlier meeting of two sets.
 EARLIER = 4
 # Sketches have a bit for each shingle at least, in words of this many bits.
@@ -115,9 +115,14 @@ def frequency_table(docs: DataFrame) -> np.ndarray:
 
 
 def frequency_classes(counts: np.ndarray) -> np.ndarray:
-    """0 for ordinary counters, and one more for each doubling beyond FREQUENT times the mean."""
-    bound = FREQUENT * max(counts.mean(), 1.0)
-    return np.ceil(np.log2(np.maximum(counts / bound, 1.0))).astype(np.uint8)
+    """0 for ordinary counters, and one more for each doubling beyond FREQUENT times the spread by chance.
+
+    Many rare shingles share a counter, and their number varies by about its square root. What a common shingle
+    adds grows in step with the documents, so it stands out the more, the more documents there are.
+    """
+    usual = max(float(np.median(counts)), 1.0)
+    beyond = (counts - usual) / (FREQUENT * np.sqrt(usual))
+    return np.ceil(np.log2(np.maximum(beyond, 1.0))).astype(np.uint8)
 
 
 def parity_sketches(hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray) -> pa.ListArray:

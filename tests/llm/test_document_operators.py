@@ -72,6 +72,13 @@ def test_pieces_in_use_are_encoded_once(monkeypatch):
     assert max(Counter(encoded).values()) == 1
 
 
+def test_common_shingles_stand_out_where_many_share_a_counter():
+    counts = np.random.RandomState(3).poisson(400, 100_000)
+    counts[:50] += 300
+    common = frequency_classes(counts) > 0
+    assert common[:50].all() and common[50:].mean() < 0.01
+
+
 def test_near_duplicate_groups_equal_all_comparisons(odd_docs, odd_texts, no_docs):
     sets = []
     for text in odd_texts:
