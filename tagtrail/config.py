@@ -8,6 +8,8 @@ library reads it from the session and never picks a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the recommended runtime settings that the session has not set itself."""
@@ -31,6 +35,20 @@ def apply_recommended_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """While it lasts, actions hand ``rows`` rows at most to Python at once.
+
+    For whole texts, since Spark holds each batch outside its heap, and twice while the batch grows.
+    """
+    before = spark.conf.get(ARROW_ROWS)
+    spark.conf.set(ARROW_ROWS, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_ROWS, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

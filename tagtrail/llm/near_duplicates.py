@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtrail.config import materialize, run_folder
+from tagtrail.config import materialize, run_folder, small_arrow_batches
 from tagtrail.llm import textbytes as tb
 from tagtrail.llm.packing import packed, unpack, unpacked_size
 from tagtrail.llm.rows import map_texts
@@ -309,7 +309,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     lower-cased in A to Z. Documents without words link with nothing, and null texts have no words. Rows
     with a null id get a null component. Rows that repeat an id share the component.
     """
-    docs = docs.select("doc_id", "text")
+    with small_arrow_batches(docs.sparkSession):
+        return _groups_of_rows(docs.select("doc_id", "text"))
+
+
+def _groups_of_rows(docs: DataFrame) -> DataFrame:
+    """:func:`near_duplicate_groups` of ``docs`` with the columns ``doc_id, text`` alone."""
     if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
         return _groups_of_single_rows(docs)
     # Each row is compared by its own text; then the groups that share an id become one.

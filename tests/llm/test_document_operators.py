@@ -10,9 +10,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tagtrail.config import ARROW_ROWS, small_arrow_batches
 from tagtrail.llm import bpe, identifiers, near_duplicates
 from tagtrail.llm.bpe import WORD_BPE_FILE, WordBpe, default_vocabulary, encode_decode
 from tagtrail.llm.identifiers import disguised_spans, find_identifiers, mask_identifiers, mask_spans, plain_spans
@@ -79,6 +81,14 @@ def test_common_shingles_stand_out_where_many_share_a_counter():
     assert common[:50].all() and common[50:].mean() < 0.01
 
 
+def test_arrow_batches_are_small_for_a_while(spark):
+    before = spark.conf.get(ARROW_ROWS)
+    rows = spark.range(0, 100, 1, 1)
+    with small_arrow_batches(spark, 30):
+        sizes = [r.id for r in rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"id": [b.num_rows]}) for b in batches), "id long").collect()]
+    assert sizes == [30, 30, 30, 10] and spark.conf.get(ARROW_ROWS) == before
+
+
 def test_near_duplicate_groups_equal_all_comparisons(odd_docs, odd_texts, no_docs):
     sets = []
     for text in odd_texts:
